@@ -1,0 +1,37 @@
+"""The cost ledger, revenue and weekly ledger reports agree with their reference SQL on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from marginledger.plans import reference_sql as Q
+from marginledger.plans import reports as R
+from tests.compare import assert_matches_sql
+
+CASES = [
+    ("payroll_fact_lines", Q.PAYROLL_FACT_LINES_SQL),
+    ("paid_hours_by_validity", Q.PAID_HOURS_BY_VALIDITY_SQL),
+    ("current_contract_versions", Q.CURRENT_CONTRACT_VERSIONS_SQL),
+    ("current_person_versions", Q.CURRENT_PERSON_VERSIONS_SQL),
+    ("daily_cost_ledger", Q.DAILY_COST_LEDGER_SQL),
+    ("billed_by_person_day", Q.BILLED_BY_PERSON_DAY_SQL),
+    ("to_bill_by_person_day", Q.TO_BILL_BY_PERSON_DAY_SQL),
+    ("customer_by_person_day", Q.CUSTOMER_BY_PERSON_DAY_SQL),
+    ("unattached_to_bill", Q.UNATTACHED_TO_BILL_SQL),
+    ("weekly_live_ledger", Q.WEEKLY_LIVE_LEDGER_SQL),
+    ("source_diagnostics", Q.SOURCE_DIAGNOSTICS_SQL),
+    ("ledger_fanout_check", Q.LEDGER_FANOUT_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_reference_sql(spark, sf001, duck, name, sql):
+    assert_matches_sql(getattr(R, name)(spark, sf001), duck, sql)
+
+
+def test_dated_ledger_is_ordered(spark, sf001, duck):
+    df = R.daily_ledger_for_dates(spark, sf001)
+    rows = df.collect()
+    keys = [(r["persoonreferentieid"] or "", r["werknemerskengetal"] or "", r["datum"]) for r in rows]
+    assert keys == sorted(keys)
+    assert_matches_sql(df, duck, Q.DAILY_LEDGER_FOR_DATES_SQL)
