@@ -32,10 +32,12 @@ def period_predicate(
     mode: str,
     value: str | None = None,
     as_of: dt.date | None = None,
-    jaar: Column = F.col("jaar"),
-    maand: Column = F.col("maand"),
+    jaar: Column | None = None,
+    maand: Column | None = None,
 ) -> Column:
     """Month-grain filter. ``ltm``, ``ytd`` and ``since`` have no upper bound; ``range`` is inclusive."""
+    jaar = F.col("jaar") if jaar is None else jaar
+    maand = F.col("maand") if maand is None else maand
     p = year_month(jaar, maand)
     if mode == "all":
         return F.lit(True)
@@ -67,14 +69,16 @@ def week_period_predicate(
     mode: str,
     value: str | None = None,
     as_of: dt.date | None = None,
-    jaar: Column = F.col("jaar"),
-    week: Column = F.col("week"),
+    jaar: Column | None = None,
+    week: Column | None = None,
 ) -> Column:
     """Week-grain filter for weekly hour series.
 
     ``since`` uses the year only, ``year`` defaults to as_of's year, ``ltm`` starts at as_of's ISO week one year
     earlier; ``range`` and unknown modes do not filter.
     """
+    jaar = F.col("jaar") if jaar is None else jaar
+    week = F.col("week") if week is None else week
     if mode == "year":
         year = int(value) if value else as_of.year
         cond = jaar == F.lit(year)

@@ -37,11 +37,14 @@ class SegmentRules:
 
     def flags(
         self,
-        branch: Column = F.col("vestigingseenheidreferentieid"),
-        customer: Column = F.col("klantreferentieid"),
-        name: Column = F.col("klantnaam"),
+        branch: Column | None = None,
+        customer: Column | None = None,
+        name: Column | None = None,
     ) -> dict[str, Column]:
         """One boolean Column per segment key (never NULL)."""
+        branch = F.col("vestigingseenheidreferentieid") if branch is None else branch
+        customer = F.col("klantreferentieid") if customer is None else customer
+        name = F.col("klantnaam") if name is None else name
 
         def b(c: Column) -> Column:
             return F.coalesce(c, F.lit(False))

@@ -2,8 +2,13 @@
 
 ``LedgerPipeline`` wires the operators in their dependency order (tagged lines -> daily ledger -> weekly live
 ledger; history lines -> typed history; decisions + name matches -> customer map; all of them -> conformed
-ledger). Each property builds a new lazy DataFrame; nothing runs until a caller asks for rows. Jobs that store a
-stage (refresh, history import, map merge) replace the stage here with the stored table via ``with_stage``.
+ledger). Jobs that store a stage (refresh, history import, map merge) replace the stage here with the stored
+table via ``with_stage``.
+
+Shared stages feed several consumers (the live ledger feeds the customer map twice and the conformed ledger
+once). With ``materialize`` on, each shared stage is computed once and checkpointed into the cluster's shared
+checkpoint folder, which also cuts the lineage of the long chain, so a lost executor recomputes from the last
+checkpoint instead of from the raw tables. Without a checkpoint folder the pipeline stays fully lazy.
 """
 
 from __future__ import annotations
@@ -18,20 +23,34 @@ from marginledger.sources import category_map, external_hours, history_csv
 from marginledger.sources.tables import SourceTables
 
 
+# Stages that several consumers read; checkpointed once when the pipeline materializes.
+SHARED_STAGES = {"daily_exact", "revenue", "live", "history_records", "history", "customer_map", "conformed"}
+
+
 @dataclass
 class LedgerPipeline:
     sources: SourceTables
     stages: dict[str, DataFrame] = field(default_factory=dict)
     date_from: dt.date | None = None
     date_to: dt.date | None = None
+    materialize: bool = False
 
     def with_stage(self, **frames: DataFrame) -> "LedgerPipeline":
         merged = dict(self.stages)
         merged.update(frames)
-        return LedgerPipeline(self.sources, merged, self.date_from, self.date_to)
+        return LedgerPipeline(self.sources, merged, self.date_from, self.date_to, self.materialize)
+
+    def _can_checkpoint(self) -> bool:
+        return bool(self.sources.spark.sparkContext.getCheckpointDir())
 
     def _stage(self, name: str, build) -> DataFrame:
-        return self.stages[name] if name in self.stages else build()
+        if name in self.stages:
+            return self.stages[name]
+        df = build()
+        if self.materialize and name in SHARED_STAGES and self._can_checkpoint():
+            df = df.checkpoint(eager=True)
+            self.stages[name] = df
+        return df
 
     # --- cost ledger -------------------------------------------------------------------------------------------
     @property
@@ -83,7 +102,9 @@ class LedgerPipeline:
     # --- history, maps, conformed ledger -----------------------------------------------------------------------
     @property
     def history_records(self) -> DataFrame:
-        return self._stage("history_records", lambda: history_csv.records(self.sources.historiek_regels))
+        return self._stage(
+            "history_records", lambda: history_csv.with_fields(history_csv.records(self.sources.historiek_regels))
+        )
 
     @property
     def history(self) -> DataFrame:

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginledger.operators import diagnostics, facts, ledger, revenue, versions
+from marginledger.operators import conform, diagnostics, ledger, lookups, metrics, revenue, similarity
+from marginledger.plans import jobs
 from marginledger.plans.pipeline import LedgerPipeline
 from marginledger.sources.tables import SourceTables
 
@@ -22,8 +23,25 @@ LEDGER_DATE_FROM = dt.date(2025, 3, 1)
 LEDGER_DATE_TO = dt.date(2025, 5, 31)
 
 
+_PIPELINES: dict[tuple[str, str], LedgerPipeline] = {}
+
+
 def pipeline(spark: SparkSession, base_dir: str) -> LedgerPipeline:
-    return LedgerPipeline(SourceTables(spark, base_dir))
+    """The chain over ``base_dir``, shared by the reports of one session.
+
+    Like a dashboard reading the refreshed ledger table instead of rebuilding it per request, the shared stages
+    (daily and live ledger, history, customer map, conformed ledger) are checkpointed once per session and data
+    folder when a checkpoint folder is set; every report then starts from those materialized stages.
+    """
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _PIPELINES:
+        _PIPELINES[key] = LedgerPipeline(SourceTables(spark, base_dir), materialize=True)
+    return _PIPELINES[key]
+
+
+def fresh_pipeline(spark: SparkSession, base_dir: str) -> LedgerPipeline:
+    """A pipeline that rebuilds every stage from the raw tables (nothing shared with earlier reports)."""
+    return LedgerPipeline(SourceTables(spark, base_dir), materialize=True)
 
 
 # --- cost ledger ------------------------------------------------------------------------------------------------
@@ -52,8 +70,7 @@ def daily_cost_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_ledger_for_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily ledger for an inclusive date range, ordered by worker, category and day."""
-    p = pipeline(spark, base_dir)
-    p.date_from, p.date_to = LEDGER_DATE_FROM, LEDGER_DATE_TO
+    p = LedgerPipeline(SourceTables(spark, base_dir), date_from=LEDGER_DATE_FROM, date_to=LEDGER_DATE_TO)
     return ledger.ordered_ledger(p.daily)
 
 
@@ -87,3 +104,238 @@ def source_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
 def ledger_fanout_check(spark: SparkSession, base_dir: str) -> DataFrame:
     p = pipeline(spark, base_dir)
     return diagnostics.fanout_check(p)
+
+
+# --- history, maps and the conformed ledger -----------------------------------------------------------------
+def typed_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed history ledger rows parsed from the stored export-file lines."""
+    return pipeline(spark, base_dir).history
+
+
+def history_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipeline(spark, base_dir).history_quarantine
+
+
+def category_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipeline(spark, base_dir).category_map
+
+
+def external_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipeline(spark, base_dir).external_hours
+
+
+def auto_customer_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipeline(spark, base_dir).auto_matches
+
+
+def customer_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipeline(spark, base_dir).customer_map
+
+
+def unmapped_history_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipeline(spark, base_dir).unmapped_history_customers
+
+
+def conformed_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipeline(spark, base_dir).conformed
+
+
+def history_month_precedence(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = pipeline(spark, base_dir)
+    return conform.month_precedence(p.live, p.history)
+
+
+def row_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = pipeline(spark, base_dir)
+    return lookups.row_breakdown(p.live, p.history, p.conformed)
+
+
+def history_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = pipeline(spark, base_dir)
+    return lookups.history_summary(p.history, p.category_map)
+
+
+def category_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = pipeline(spark, base_dir)
+    return lookups.category_coverage(p.history, p.category_map)
+
+
+def hours_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.hours_summary(pipeline(spark, base_dir).external_hours)
+
+
+# --- metrics --------------------------------------------------------------------------------------------------
+# Named periods of the period report: (name, mode, value), relative to AS_OF.
+PERIODS = [
+    ("all", "all", None),
+    ("ltm", "ltm", None),
+    ("ytd", "ytd", None),
+    ("year_2025", "year", "2025"),
+    ("range_2025_04_2025_09", "range", "2025-04..2025-09"),
+    ("since_2025_07", "since", "2025-07"),
+]
+# Dashboard boards start at this month (YYYYMM).
+BOARD_SINCE = 202501
+
+
+def segment_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.segment_membership(pipeline(spark, base_dir).conformed)
+
+
+def segment_monthly_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.segment_monthly_measures(pipeline(spark, base_dir).conformed)
+
+
+def segment_weekly_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.segment_weekly_measures(pipeline(spark, base_dir).conformed)
+
+
+def segment_yearly_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.segment_yearly_measures(pipeline(spark, base_dir).conformed)
+
+
+def period_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.period_totals(pipeline(spark, base_dir).conformed, PERIODS, AS_OF)
+
+
+def rolling_twelve_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.rolling_twelve_month(pipeline(spark, base_dir).conformed)
+
+
+def rolling_twelve_month_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.rolling_twelve_month_per_customer(pipeline(spark, base_dir).conformed)
+
+
+def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.top_customers(pipeline(spark, base_dir).conformed)
+
+
+def hours_per_worker(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.hours_per_worker(pipeline(spark, base_dir).conformed)
+
+
+def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.kpi_summary(pipeline(spark, base_dir).conformed, AS_OF)
+
+
+def hours_live_else_external(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = pipeline(spark, base_dir)
+    return metrics.hours_live_else_external(p.live, p.external_hours)
+
+
+def multi_series_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = pipeline(spark, base_dir)
+    conformed = p.conformed
+    return metrics.multi_series_board(
+        metrics.segment_monthly_measures(conformed),
+        metrics.rolling_twelve_month(conformed),
+        metrics.hours_live_else_external(p.live, p.external_hours),
+        BOARD_SINCE,
+    )
+
+
+def branch_monthly_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.branch_monthly_margin(pipeline(spark, base_dir).conformed)
+
+
+def customer_monthly_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.customer_monthly_measures(pipeline(spark, base_dir).conformed)
+
+
+def approx_monthly_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.approx_monthly_distinct_counts(pipeline(spark, base_dir).conformed)
+
+
+# --- reads, previews and lookups ------------------------------------------------------------------------------
+READ_FILTERS = lookups.LedgerFilters(
+    jaar=[2025, 2026], vestigingseenheidreferentieid=["12701", "12703"], klantnaam=["bouw"]
+)
+EXPORT_FILTERS = lookups.LedgerFilters(jaar=[2025], klantnaam=["bouw"])
+CUSTOMER_QUERY = "bo"
+WORKER_QUERY = "van"
+
+
+def filtered_ledger_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.filtered_read(pipeline(spark, base_dir).conformed, READ_FILTERS)
+
+
+def ledger_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.preview(pipeline(spark, base_dir).conformed, READ_FILTERS)
+
+
+def distinct_field_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.distinct_field_values(pipeline(spark, base_dir).conformed)
+
+
+def customer_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.customer_lookup(pipeline(spark, base_dir).conformed, CUSTOMER_QUERY)
+
+
+def worker_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.worker_lookup(pipeline(spark, base_dir).conformed, WORKER_QUERY)
+
+
+# --- customer-name suggestions --------------------------------------------------------------------------------
+def suggest_customer_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored similar-name pairs of unmapped former customers and live customers (exact, no cap)."""
+    p = pipeline(spark, base_dir)
+    return similarity.suggest_customer_pairs(p.unmapped_history_customers, p.live)
+
+
+def blocked_customer_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cheaper q-gram-blocked variant of the suggestions (a subset with exact scores)."""
+    p = pipeline(spark, base_dir)
+    return similarity.blocked_customer_pairs(p.unmapped_history_customers, p.live)
+
+
+# --- stored tables: jobs that replace a stored table, returning what they stored -----------------------------
+def refresh_live_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the weekly live ledger and replace the stored one (run logged), returning the stored table."""
+    return jobs.refresh_live_ledger(pipeline(spark, base_dir), jobs.default_store(spark, base_dir))
+
+
+def import_history_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the history file lines and replace the stored history (import logged), returning it."""
+    return jobs.import_history(pipeline(spark, base_dir), jobs.default_store(spark, base_dir))
+
+
+def import_external_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate and replace the stored external weekly hours, returning them."""
+    return jobs.load_external_hours(SourceTables(spark, base_dir), jobs.default_store(spark, base_dir))
+
+
+def load_category_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the category code list and replace the stored category map, returning it."""
+    return jobs.load_category_map(SourceTables(spark, base_dir), jobs.default_store(spark, base_dir))
+
+
+def merge_customer_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge automatic matches with decisions and store the customer map, returning it."""
+    return jobs.merge_customer_map(pipeline(spark, base_dir), jobs.default_store(spark, base_dir))
+
+
+def last_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run a refresh of the live ledger, then report from the run log the newest refresh run (its latest status)
+    and every refresh run whose latest status is still ``running``."""
+    store = jobs.default_store(spark, base_dir)
+    jobs.refresh_live_ledger(pipeline(spark, base_dir), store)
+    return lookups.last_runs(store.run_log(), "live")
+
+
+def export_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The filtered conformed ledger as export lines: header, then one ';'-separated line per row."""
+    return jobs.export_lines(pipeline(spark, base_dir).conformed, EXPORT_FILTERS)
+
+
+def metric_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every registered metric key answered through the one dispatcher (segment all, month grain, all periods)."""
+    p = pipeline(spark, base_dir)
+    parts = [
+        metrics.compute(key, "all", p.conformed, p.live, p.external_hours, grain="month", period_mode="all",
+                        as_of=AS_OF)
+        for key in metrics.METRIC_REGISTRY
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

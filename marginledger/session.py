@@ -35,6 +35,16 @@ def build_session(
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_folder(spark: SparkSession) -> str:
+    """The shared checkpoint folder; in local mode only, a fresh private folder is set when none is configured."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marginledger-"))
+    return checkpoint_folder(spark)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs keep their tables and stream state below it.
 

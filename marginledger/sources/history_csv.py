@@ -197,8 +197,10 @@ def _month_text(first_field: Column) -> Column:
 
 def with_fields(recs: DataFrame) -> DataFrame:
     """Records with their fields and the data-record verdict (>= 25 fields, first field six digits)."""
+    if "_is_data" in recs.columns:
+        return recs
     out = recs.withColumn("_fields", split_fields(F.col("text")))
-    month = _month_text(F.col("_fields")[0])
+    month = _month_text(F.get(F.col("_fields"), 0))
     return out.withColumn("_month", month).withColumn(
         "_is_data", (F.size("_fields") >= MIN_FIELDS) & month.rlike("^[0-9]{6}$")
     )
@@ -210,13 +212,13 @@ def typed_history(recs: DataFrame) -> DataFrame:
     f = F.col("_fields")
     parsers = {_TEXT: text_value, _INT: int_text_value, _NUM: decimal_text_value}
     cols = {
-        "jaar": F.substring("_month", 1, 4).cast("int"),
-        "maand": F.substring("_month", 5, 2).cast("int"),
+        "jaar": F.substring("_month", 1, 4).try_cast("int"),
+        "maand": F.substring("_month", 5, 2).try_cast("int"),
         "week": F.lit(None).cast("int"),
     }
     cols["kwartaal"] = F.floor((cols["maand"] - 1) / 3).cast("int") + 1
     for name, idx, kind in FIELD_MAP:
-        cols[name] = parsers[kind](f[idx])
+        cols[name] = parsers[kind](F.get(f, idx))
     for name in ABSENT_TEXT:
         cols[name] = F.lit(None).cast("string")
     for name in ABSENT_NUMBERS:
