@@ -5,7 +5,8 @@ Plan, chosen for very large fact tables with one pooled contract holding a large
 1. Tagged lines are summed per (contract, day) first. Sums are linear, so summing before the join and letting
    every matching version take a copy gives exactly the per-line fan-out of joining first. The partial
    aggregate runs map-side, so the hot contract collapses to one row per day and task before any shuffle.
-2. Lines without a contract never join: they bypass the join and are unioned back with NULL attributes.
+2. Lines without a contract never join: they carry a spread stand-in key, so they keep NULL attributes
+   without forming one hot NULL-key partition.
 3. The reduced facts meet the current contract versions, then the current person versions (left joins; adaptive
    execution broadcasts a side only when its measured size is below the threshold, else sort-merges and splits
    skewed partitions).
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginledger.functions.calendar import calendar_columns
+from marginledger.functions.keys import spread_null_key
 from marginledger.functions.numeric import money, ratio
 from marginledger.schemas import DAILY_ATTRIBUTES, DAILY_COLUMNS, DAILY_KEY, DAILY_MEASURES
 
@@ -37,24 +39,17 @@ def sum_per_contract_day(facts: DataFrame) -> DataFrame:
 
 
 def attach_versions(contract_days: DataFrame, contracts: DataFrame, persons: DataFrame) -> DataFrame:
-    """Left-join (contract, day) sums to every current contract version, then to every current person version."""
+    """Left-join (contract, day) sums to every current contract version, then to every current person version.
+
+    Rows without a contract or person join on a spread stand-in key (see :func:`spread_null_key`), so they keep
+    NULL attributes without forming one hot partition, and the facts are computed once for all rows.
+    """
     c = contracts.select(F.col("contractreferentieid").alias("_c_id"), *CONTRACT_ATTRIBUTES)
     p = persons.select(F.col("referentieid").alias("_p_id"), "voornaam", "familienaam")
-    with_id = contract_days.where(F.col("contractreferentieid").isNotNull())
-    without_id = contract_days.where(F.col("contractreferentieid").isNull())
-    joined = with_id.join(c, with_id["contractreferentieid"] == c["_c_id"], "left").drop("_c_id")
-    orphan = without_id.select(
-        "contractreferentieid", "datum", *DAILY_MEASURES,
-        *[F.lit(None).cast("string").alias(a) for a in CONTRACT_ATTRIBUTES],
-    )
-    facts = joined.unionByName(orphan)
-    with_person = facts.where(F.col("persoonreferentieid").isNotNull())
-    without_person = facts.where(F.col("persoonreferentieid").isNull())
-    named = with_person.join(p, with_person["persoonreferentieid"] == p["_p_id"], "left").drop("_p_id")
-    unnamed = without_person.select(
-        *facts.columns, F.lit(None).cast("string").alias("voornaam"), F.lit(None).cast("string").alias("familienaam")
-    )
-    return named.unionByName(unnamed)
+    facts = contract_days.withColumn("_c_key", spread_null_key(F.col("contractreferentieid"), F.col("datum")))
+    joined = facts.join(c, facts["_c_key"] == c["_c_id"], "left").drop("_c_id", "_c_key")
+    joined = joined.withColumn("_p_key", spread_null_key(F.col("persoonreferentieid"), F.col("datum")))
+    return joined.join(p, joined["_p_key"] == p["_p_id"], "left").drop("_p_id", "_p_key")
 
 
 def finish_daily(sums: DataFrame, exact: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginledger.functions.keys import spread_null_key
 from marginledger.functions.numeric import money, ratio
 from marginledger.schemas import COST_PARTS, LIVE_COLUMNS, LIVE_KEY
 
@@ -62,8 +63,8 @@ def customer_by_person_day(revenue: DataFrame) -> DataFrame:
 def weekly_live_ledger(daily: DataFrame, revenue: DataFrame, klant: DataFrame) -> DataFrame:
     """Roll the exact (DECIMAL) daily cost ledger up to the weekly live ledger with customer and revenue attached.
 
-    Rows without a worker never join (they keep NULL customer and 0 revenue) and bypass the join, so they cannot
-    form one hot NULL-key partition. Customer names come from every customer row with the id (two rows fan out).
+    Rows without a worker never join (they keep NULL customer and 0 revenue); their join key is a spread
+    stand-in, so they cannot form one hot NULL-key partition. Customer names come from every customer row with the id (two rows fan out).
     """
     rev = revenue.select(
         F.col("persoonreferentieid").alias("_r_persoon"),
@@ -78,28 +79,17 @@ def weekly_live_ledger(daily: DataFrame, revenue: DataFrame, klant: DataFrame) -
     keep = ["jaar", "kwartaal", "maand", "week", "datum", "vestigingseenheidreferentieid",
             "persoonreferentieid", "familienaam", "voornaam", *COST_PARTS, "kost", "verloonde_uren"]
     base = daily.select(*keep)
-    with_worker = base.where(F.col("persoonreferentieid").isNotNull())
-    without_worker = base.where(F.col("persoonreferentieid").isNull())
-    joined = with_worker.join(
-        rev,
-        (with_worker["persoonreferentieid"] == rev["_r_persoon"]) & (with_worker["datum"] == rev["_r_datum"]),
-        "left",
+    base = base.withColumn("_key", spread_null_key(F.col("persoonreferentieid"), F.col("datum")))
+    joined = base.join(
+        rev, (base["_key"] == rev["_r_persoon"]) & (base["datum"] == rev["_r_datum"]), "left"
     )
-    joined = joined.join(names, joined["klantreferentieid"] == names["_k_id"], "left").select(
+    rows = joined.join(names, joined["klantreferentieid"] == names["_k_id"], "left").select(
         *keep,
         "klantreferentieid",
         "klantnaam",
         F.coalesce(F.col("omzet_gefactureerd"), F.lit(0)).alias("omzet_gefactureerd"),
         F.coalesce(F.col("omzet_te_factureren"), F.lit(0)).alias("omzet_te_factureren"),
     )
-    alone = without_worker.select(
-        *keep,
-        F.lit(None).cast("string").alias("klantreferentieid"),
-        F.lit(None).cast("string").alias("klantnaam"),
-        F.lit(0).cast("decimal(28,4)").alias("omzet_gefactureerd"),
-        F.lit(0).cast("decimal(28,4)").alias("omzet_te_factureren"),
-    )
-    rows = joined.unionByName(alone)
     summed = ["omzet_gefactureerd", "omzet_te_factureren", *COST_PARTS, "kost", "verloonde_uren"]
     weekly = rows.groupBy(*LIVE_KEY).agg(*[F.sum(c).alias(c) for c in summed])
     weekly = weekly.withColumn(
