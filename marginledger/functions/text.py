@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # White space as Python's str.strip() removes it (str.isspace()), as a Java regex character class.
 PY_WHITESPACE = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
 def strip_whitespace(c: Column) -> Column:
@@ -33,22 +33,22 @@ def decimal_text_value(c: Column) -> Column:
     '1.234,56' (thousand separator) becomes '1.234.56' and is rejected, as are exponents and special values.
     """
     s = F.translate(F.regexp_replace(text_value(c), " ", ""), ",", ".")
-    return F.when(s.rlike(_PLAIN_DECIMAL), s.try_cast("double"))
+    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
 
 
 def int_text_value(c: Column) -> Column:
     """An integer cell; else its decimal reading truncated toward zero; else NULL ('1,0' gives 1)."""
     s = text_value(c)
-    return F.when(s.rlike(_PLAIN_INTEGER), s.try_cast("int")).otherwise(decimal_text_value(c).try_cast("int"))
+    return F.when(s.rlike(PLAIN_INTEGER), s.try_cast("int")).otherwise(decimal_text_value(c).try_cast("int"))
 
 
 def trimmed_int(c: Column) -> Column:
     """Integer from text after trimming blanks; NULL unless it is a plain integer."""
     s = F.trim(c)
-    return F.when(s.rlike(_PLAIN_INTEGER), s.try_cast("int"))
+    return F.when(s.rlike(PLAIN_INTEGER), s.try_cast("int"))
 
 
 def trimmed_decimal(c: Column) -> Column:
     """Double from text after trimming blanks; NULL unless it is a plain decimal with '.' as separator."""
     s = F.trim(c)
-    return F.when(s.rlike(_PLAIN_DECIMAL), s.try_cast("double"))
+    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))

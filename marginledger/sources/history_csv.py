@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginledger.functions.text import PY_WHITESPACE, decimal_text_value, int_text_value, text_value
+from marginledger.functions.text import PLAIN_DECIMAL, PLAIN_INTEGER, PY_WHITESPACE, text_value
 from marginledger.schemas import HISTORY_COLUMNS
 
 # One CSV field at its start: quoted (closed, with literal tail), unquoted, or empty.
@@ -207,10 +207,28 @@ def with_fields(recs: DataFrame) -> DataFrame:
 
 
 def typed_history(recs: DataFrame) -> DataFrame:
-    """Typed history ledger rows of the data records (repeats kept, fields past 25 ignored)."""
+    """Typed history ledger rows of the data records (repeats kept, fields past 25 ignored).
+
+    Parsing is staged: each cell is cleaned once (white space and quotes), then numeric cells are normalised
+    once (spaces removed, ',' to '.'), then typed. Each stage references the previous one's columns more than
+    once, so the optimizer keeps the stages apart and no generated method outgrows the JVM's size limit.
+    """
     data = with_fields(recs).where(F.col("_is_data"))
     f = F.col("_fields")
-    parsers = {_TEXT: text_value, _INT: int_text_value, _NUM: decimal_text_value}
+    cleaned = data.select("_month", *[text_value(F.get(f, idx)).alias(f"_t{idx}") for _, idx, _ in FIELD_MAP])
+    numeric = [idx for _, idx, kind in FIELD_MAP if kind in (_INT, _NUM)]
+    normalised = cleaned.select(
+        "*", *[F.translate(F.regexp_replace(F.col(f"_t{i}"), " ", ""), ",", ".").alias(f"_n{i}") for i in numeric]
+    )
+
+    def number(i: int) -> Column:
+        n = F.col(f"_n{i}")
+        return F.when(n.rlike(PLAIN_DECIMAL), n.try_cast("double"))
+
+    def integer(i: int) -> Column:
+        t = F.col(f"_t{i}")
+        return F.when(t.rlike(PLAIN_INTEGER), t.try_cast("int")).otherwise(number(i).try_cast("int"))
+
     cols = {
         "jaar": F.substring("_month", 1, 4).try_cast("int"),
         "maand": F.substring("_month", 5, 2).try_cast("int"),
@@ -218,17 +236,20 @@ def typed_history(recs: DataFrame) -> DataFrame:
     }
     cols["kwartaal"] = F.floor((cols["maand"] - 1) / 3).cast("int") + 1
     for name, idx, kind in FIELD_MAP:
-        cols[name] = parsers[kind](F.get(f, idx))
+        cols[name] = F.col(f"_t{idx}") if kind == _TEXT else integer(idx) if kind == _INT else number(idx)
     for name in ABSENT_TEXT:
         cols[name] = F.lit(None).cast("string")
     for name in ABSENT_NUMBERS:
         cols[name] = F.lit(None).cast("double")
-    cols["gepresteerde_uren"] = F.coalesce(cols["up_kost"], F.lit(0.0)) + F.coalesce(cols["ou_kost"], F.lit(0.0))
-    uren = cols["verloonde_uren"]
-    cols["margeperuur"] = F.when(
-        cols["marge"].isNotNull() & uren.isNotNull() & (uren != 0), F.round(cols["marge"] / uren, 2)
+    typed = normalised.select(*[cols[c].alias(c) for c in HISTORY_COLUMNS if c not in ("gepresteerde_uren", "margeperuur")])
+    uren = F.col("verloonde_uren")
+    typed = typed.withColumn(
+        "gepresteerde_uren", F.coalesce(F.col("up_kost"), F.lit(0.0)) + F.coalesce(F.col("ou_kost"), F.lit(0.0))
+    ).withColumn(
+        "margeperuur",
+        F.when(F.col("marge").isNotNull() & uren.isNotNull() & (uren != 0), F.round(F.col("marge") / uren, 2)),
     )
-    return data.select(*[cols[c].alias(c) for c in HISTORY_COLUMNS])
+    return typed.select(*HISTORY_COLUMNS)
 
 
 def quarantine(recs: DataFrame) -> DataFrame:
