@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginledger.llm.bpe import token_digests
 from marginledger.llm.host_rules import host_verdicts
 from marginledger.llm.language import detected_languages, fit_languages
+from marginledger.llm.packing import packed_pieces
 from marginledger.llm.quality import ACCEPT, fit_quality, quality_scores
 from marginledger.llm.toxicity import fit_toxicity, toxicity_scores
 from marginledger.llm.url_rules import judged_urls
@@ -21,6 +25,11 @@ URL_RULES = {
 TOXIC_FROM = 0.7
 
 
+def vocabulary_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -64,3 +73,14 @@ def document_host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts that quality rules use, for each document, and whether it is kept after its source has been judged too."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return host_verdicts(table(spark, data_dir, "documents")).select("doc_id", *counts, "base_failed", "kept", "host_failure")
+
+
+def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's byte-level token ids, and the digest of the text decoded from them."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_digests(documents, vocabulary_file("byte_bpe_50k.json")).drop("text")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sequences of 2048 tokens: which piece of which document stands where."""
+    return packed_pieces(table(spark, data_dir, "documents"), vocabulary_file("word_bpe_49k.json"))
