@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from marginledger.llm.bpe import token_digests
 from marginledger.llm.host_rules import host_verdicts
 from marginledger.llm.language import detected_languages, fit_languages
+from marginledger.llm.near_duplicates import near_duplicate_groups
+from marginledger.llm.order_minhash import edit_fingerprints
 from marginledger.llm.packing import packed_pieces
 from marginledger.llm.quality import ACCEPT, fit_quality, quality_scores
 from marginledger.llm.toxicity import fit_toxicity, toxicity_scores
@@ -75,6 +77,17 @@ def document_host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_verdicts(table(spark, data_dir, "documents")).select("doc_id", *counts, "base_failed", "kept", "host_failure")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles; the first of each group is kept."""
+    groups = near_duplicate_groups(table(spark, data_dir, "documents"), size=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edit-sensitive fingerprints of each document and of a version whose last third comes from the next document."""
+    return edit_fingerprints(table(spark, data_dir, "documents"))
+
+
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's byte-level token ids, and the digest of the text decoded from them."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
