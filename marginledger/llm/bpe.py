@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,6 +22,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marginledger.llm.tokens import WordIds
 
@@ -142,6 +144,18 @@ class PairMerges:
         return np.array([s for s in symbols if s >= 0], "<u4").tobytes()
 
 
+def blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Texts in lists of about BLOCK_CHARS characters; null becomes empty."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text or "")
+        size += len(block[-1])
+        if size > BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    yield block
+
+
 class Vocabulary:
     """A BPE file of the `tokenizers` library, for byte-level words or for lower-cased words with an end mark."""
 
@@ -179,16 +193,9 @@ class Vocabulary:
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text."""
-        block, size = [], 0
-        for text in texts:
-            block.append(text or "")
-            size += len(block[-1])
-            if size > BLOCK_CHARS:
-                self.learn(block)
-                yield from map(self.encode, block)
-                block, size = [], 0
-        self.learn(block)
-        yield from map(self.encode, block)
+        for block in blocks(texts):
+            self.learn(block)
+            yield from map(self.encode, block)
 
     def _encode_plain(self, text: str) -> bytes:
         """Ids of a text without special tokens. White space other than single spaces before a word may belong to a run
@@ -210,6 +217,32 @@ class Vocabulary:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+class LowerCaseVocabulary:
+    """A BPE file whose tokenizer lower-cases texts and drops white space, so that no token spans it.
+
+    The library can thus encode each distinct part between spaces once.
+    """
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        library = Tokenizer.from_file(path)
+        library.no_truncation()
+        library.no_padding()
+        self.parts = WordIds(lambda new: [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(new, add_special_tokens=False)])
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit bytes."""
+        for block in blocks(texts):
+            split = [text.replace("\n", " ").split(" ") for text in block]
+            self.parts.learn(set().union(*split))
+            yield from map(self.parts.join, split)
+
+
+@lru_cache(maxsize=2)
+def lower_case_vocabulary(path: str) -> LowerCaseVocabulary:
+    return LowerCaseVocabulary(path)
+
+
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)

@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginledger.llm.bpe import lower_case_vocabulary
 from marginledger.llm.storage import stored
-from marginledger.llm.tokens import spaceless_encoder
 
 GROUP_SEQUENCES = 4096
 NEVER = np.iinfo(np.int64).max
@@ -60,11 +60,11 @@ def token_pieces(documents: DataFrame, path: str, capacity: int, end_id: int) ->
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = spaceless_encoder(path), end_id.to_bytes(4, "little")
+        encode, end = lower_case_vocabulary(path).encode_all, end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encode(text or "") + end
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"]), strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -1,15 +1,11 @@
-"""Token ids by vocabulary files of public tokenizers."""
+"""Remembered token ids of words."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable
-from functools import lru_cache
-
-import numpy as np
 
 #: Words whose ids are kept; a worker starts anew when it has met more.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_200_000
 
 
 class WordIds:
@@ -33,19 +29,3 @@ class WordIds:
         except KeyError:
             self.learn(set(words))
             return b"".join(map(self.known.__getitem__, words))
-
-
-@lru_cache(maxsize=4)
-def spaceless_encoder(path: str) -> Callable[[str], bytes]:
-    """Encodes texts by a tokenizer file that drops white space and never lets a token span it.
-
-    Words can thus be encoded one by one; the ids equal those of the whole text.
-    """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    words = WordIds(lambda new: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
-    return lambda text: words.join(text.replace("\n", " ").split(" "))
