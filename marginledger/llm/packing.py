@@ -2,8 +2,8 @@
 
 A document's tokens, closed by an end token, form one piece; only a longer one is cut, into full pieces and a rest.
 Pieces are placed by the sum-of-squares rule: where the squared counts of open sequences per remaining gap become
-smallest. This avoids many sequences with the same gap, which later pieces could hardly fill. Pieces come in order of
-falling length.
+smallest. This avoids many sequences with the same gap, which later pieces could hardly fill. A new sequence is opened
+only for a piece that fits nowhere. Pieces come in order of falling length.
 
 Pieces are dealt by a hash into groups that fill about `GROUP_SEQUENCES` sequences; each group is packed on its own, so
 memory is bounded and at most a few sequences per group are left partly filled. Null and empty texts give one piece that
@@ -33,12 +33,12 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     counts = np.zeros(capacity + 1, np.int64)
     sequence, offset, n_sequences = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
     for i, length in enumerate(lengths.tolist()):
-        # Twice a count plus one is what one more sequence with that gap adds to the sum of squares, twice a count less
-        # one what it takes off again. Full sequences do not count.
+        # A sequence more with a gap adds twice its count plus one to the sum of squares, one less takes off twice its count
+        # less one. Full sequences do not count. The last entry stands for a new sequence, which is the last resort.
         change = 2 * (counts[: capacity - length + 1] - counts[length:]) + 2
         change[0] = 1 - 2 * counts[length]
         change[counts[length:] == 0] = NEVER
-        change[-1] = 2 * counts[capacity - length] + 1 if length < capacity else 0
+        change[-1] = NEVER - 1
         left = int(change.argmin())
         gap = left + length
         if open_by_gap[gap]:
