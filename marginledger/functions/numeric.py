@@ -6,12 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ratio(num: Column, den: Column, scale: int | None = 2, factor: float | int | None = None) -> Column:
-    """``num / den`` (times ``factor``) rounded half away from zero to ``scale``; NULL when den is 0 or NULL."""
-    q = (num * F.lit(factor) if factor is not None else num) / den
-    if scale is not None:
-        q = F.round(q, scale)
-    return F.when(den != 0, q)
+def ratio(num: Column, den: Column, factor: int = 1) -> Column:
+    """``factor * num / den`` of two amounts, rounded once, half away from zero, to cents; NULL when den is 0 or NULL.
+
+    A plain division would round to the decimals of its own type first. Here the quotient in cents is found as a whole
+    number, by taking the remainder off before dividing.
+    """
+    twice = 2 * F.abs(den)
+    raised = F.abs(num) * (200 * factor) + F.abs(den)
+    cents = ((raised - raised % twice) / twice).cast("decimal(36,0)")
+    return F.when(den != 0, F.when((num < 0) != (den < 0), -cents).otherwise(cents) / 100)
 
 
 def money(c: Column) -> Column:

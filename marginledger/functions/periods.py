@@ -1,94 +1,71 @@
-"""Named reporting periods as Column predicates, relative to an explicit reference date ``as_of``.
+"""Reporting periods: a name with an inclusive interval of months and one of ISO weeks.
 
-Month-grain periods work on ``p = jaar*100 + maand``; rows with a NULL p only qualify for ``all``.
+Rows without a month lie in no bounded period. Weekly figures have no month, so each period also says which weeks it
+covers; where a period is bounded by months inside a year, weekly figures are not narrowed to it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marginledger.functions.calendar import year_month
 
-PERIOD_MODES = ["all", "ltm", "ytd", "year", "range", "since"]
-
-
-def ltm_start(as_of: dt.date) -> int:
-    """First month of the last twelve months: the month after as_of's month one year earlier (YYYYMM)."""
-    y, m = as_of.year - 1, as_of.month + 1
-    if m == 13:
-        y, m = y + 1, 1
-    return y * 100 + m
-
-
-def _yyyymm(text: str) -> int:
-    text = text.strip()
-    return int(text[0:4]) * 100 + int(text[5:7])
-
-
-def period_predicate(
-    mode: str,
-    value: str | None = None,
-    as_of: dt.date | None = None,
-    jaar: Column | None = None,
-    maand: Column | None = None,
-) -> Column:
-    """Month-grain filter. ``ltm``, ``ytd`` and ``since`` have no upper bound; ``range`` is inclusive."""
-    jaar = F.col("jaar") if jaar is None else jaar
-    maand = F.col("maand") if maand is None else maand
-    p = year_month(jaar, maand)
-    if mode == "all":
-        return F.lit(True)
-    if mode in ("ltm", "ytd") and as_of is None:
-        raise ValueError(f"period {mode!r} needs as_of")
-    if mode == "ltm":
-        cond = p >= F.lit(ltm_start(as_of))
-    elif mode == "ytd":
-        cond = jaar == F.lit(as_of.year)
-    elif mode == "year":
-        if value is None:
-            raise ValueError("period 'year' needs a value")
-        cond = jaar == F.lit(int(value))
-    elif mode == "range":
-        if not value or ".." not in value:
-            raise ValueError("period 'range' needs 'YYYY-MM..YYYY-MM'")
-        lo, hi = value.split("..", 1)
-        cond = p.between(F.lit(_yyyymm(lo)), F.lit(_yyyymm(hi)))
-    elif mode == "since":
-        if not value:
-            raise ValueError("period 'since' needs 'YYYY-MM'")
-        cond = p >= F.lit(_yyyymm(value))
-    else:
-        raise ValueError(f"unknown period mode {mode!r}; known: {', '.join(PERIOD_MODES)}")
-    return F.coalesce(cond, F.lit(False))
-
-
-def week_period_predicate(
-    mode: str,
-    value: str | None = None,
-    as_of: dt.date | None = None,
-    jaar: Column | None = None,
-    week: Column | None = None,
-) -> Column:
-    """Week-grain filter for weekly hour series.
-
-    ``since`` uses the year only, ``year`` defaults to as_of's year, ``ltm`` starts at as_of's ISO week one year
-    earlier; ``range`` and unknown modes do not filter.
-    """
-    jaar = F.col("jaar") if jaar is None else jaar
-    week = F.col("week") if week is None else week
-    if mode == "year":
-        year = int(value) if value else as_of.year
-        cond = jaar == F.lit(year)
-    elif mode == "since" and value:
-        cond = jaar >= F.lit(int(value.strip()[0:4]))
-    elif mode == "ltm":
-        start = (as_of.year - 1) * 100 + as_of.isocalendar()[1]
-        cond = jaar * 100 + week >= F.lit(start)
-    elif mode == "ytd":
-        cond = jaar == F.lit(as_of.year)
-    else:
-        return F.lit(True)
-    return F.coalesce(cond, F.lit(False))
+FOREVER = 999999
+
+
+@dataclass(frozen=True)
+class Period:
+    name: str
+    months: tuple[int, int] | None = None
+    weeks: tuple[int, int] | None = None
+
+    def has_month(self) -> Column:
+        """Whether a row's (jaar, maand) lies in the period; never NULL."""
+        return _within(year_month(F.col("jaar"), F.col("maand")), self.months)
+
+    def has_week(self) -> Column:
+        """Whether a row's (jaar, week) lies in the period; never NULL."""
+        return _within(year_month(F.col("jaar"), F.col("week")), self.weeks)
+
+
+def _within(number: Column, bounds: tuple[int, int] | None) -> Column:
+    return F.lit(True) if bounds is None else F.coalesce(number.between(*bounds), F.lit(False))
+
+
+def all_time() -> Period:
+    return Period("all")
+
+
+def year(number: int, name: str | None = None) -> Period:
+    whole = (number * 100, number * 100 + 99)
+    return Period(name or f"year_{number}", whole, whole)
+
+
+def year_to_date(as_of: dt.date) -> Period:
+    return year(as_of.year, "ytd")
+
+
+def last_twelve_months(as_of: dt.date) -> Period:
+    """From the month after the same month of the year before, without an end; weeks from the same ISO week."""
+    following = (as_of.year - 1) * 12 + as_of.month
+    first_week = (as_of.year - 1) * 100 + as_of.isocalendar().week
+    return Period("ltm", (following // 12 * 100 + following % 12 + 1, FOREVER), (first_week, FOREVER))
+
+
+def months(first: int, last: int) -> Period:
+    """Months `first` to `last`, each as YYYYMM."""
+    return Period(f"range_{first // 100}_{first % 100:02}_{last // 100}_{last % 100:02}", (first, last))
+
+
+def since(first: int) -> Period:
+    """Everything from a month (YYYYMM) on; weekly figures from that year on."""
+    return Period(f"since_{first // 100}_{first % 100:02}", (first, FOREVER), (first // 100 * 100, FOREVER))
+
+
+def names_of(periods: list[Period]) -> Column:
+    """Array of the names of the periods that a row's month lies in."""
+    return F.array_compact(F.array(*[F.when(p.has_month(), F.lit(p.name)) for p in periods]))

@@ -4,7 +4,7 @@
   year or month stay). The history months are one row per month, a size bounded by the calendar, so that side
   is broadcast for a left-anti join that never shuffles the live ledger.
 * History customer ids and names go through the customer map unless the decision is a rejection.
-* History category codes are looked up in the category map (a small fixed table, broadcast).
+* History category codes are looked up in the category map.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def conformed_history(history: DataFrame, customer_map: DataFrame, category_map:
     )
     cats = category_map.select(F.col("sektie_origineel").alias("_cat_code"), "werknemerskengetal")
     h = history.join(mapped, history["klantreferentieid"] == mapped["_h_ref"], "left")
-    h = h.join(F.broadcast(cats), h["sektie_origineel"] == cats["_cat_code"], "left")
+    h = h.join(cats, h["sektie_origineel"] == cats["_cat_code"], "left")
     cols = {c: F.col(c) for c in LIVE_COLUMNS}
     cols["klantreferentieid"] = F.when(F.col("_h_ref").isNotNull(), F.col("_m_ref")).otherwise(
         F.col("klantreferentieid")

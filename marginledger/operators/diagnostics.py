@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginledger.functions.calendar import year_month
 from marginledger.operators import facts, revenue, versions
+from marginledger.operators.metrics import measure_aggregates
 
 
 def source_diagnostics(facturen: DataFrame, te_factureren: DataFrame, klant: DataFrame) -> DataFrame:
@@ -65,3 +67,32 @@ def fanout_check(p) -> DataFrame:
         F.col("hour_lines_multi").cast("long"),
         F.col("to_bill_days_lost").cast("long"),
     )
+
+
+def customer_revenue_reconciliation(facturen: DataFrame, te_factureren: DataFrame, live: DataFrame) -> DataFrame:
+    """Billed and to-bill revenue per customer and month, in the sources and in the live ledger, and what the ledger has
+    more (``verschil``)."""
+    keys = ["klantreferentieid", "jaar", "maand"]
+    names = ["gefactureerd_bron", "gefactureerd_ledger", "te_factureren_bron", "te_factureren_ledger"]
+
+    def amounts(frame: DataFrame, jaar: F.Column, maand: F.Column, **given: str) -> DataFrame:
+        zero = F.lit(None).cast("decimal(28,4)")
+        return frame.select("klantreferentieid", jaar.alias("jaar"), maand.alias("maand"), *[F.col(given[n]).cast("decimal(28,4)").alias(n) if n in given else zero.alias(n) for n in names])
+
+    day = F.col("prestatiedatum")
+    rows = amounts(facturen, F.year(day), F.month(day), gefactureerd_bron="bedrag")
+    rows = rows.unionByName(amounts(te_factureren, F.year(day), F.month(day), te_factureren_bron="bedrag"))
+    rows = rows.unionByName(amounts(live, F.col("jaar"), F.col("maand"), gefactureerd_ledger="omzet_gefactureerd", te_factureren_ledger="omzet_te_factureren"))
+    sums = rows.groupBy(*keys).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    more = F.col("gefactureerd_ledger") + F.col("te_factureren_ledger") - F.col("gefactureerd_bron") - F.col("te_factureren_bron")
+    return sums.withColumn("verschil", more).select(*keys, *[F.col(n).cast("double").alias(n) for n in [*names, "verschil"]])
+
+
+def restated_months(before: DataFrame, now: DataFrame, last_month: int) -> DataFrame:
+    """Revenue, margin and hours per branch and month up to ``last_month`` in two versions of the live ledger."""
+    keys = ["vestigingseenheidreferentieid", "jaar", "maand"]
+    measures = ["omzet", "marge", "uren"]
+    rows = before.withColumn("versie", F.lit("toen")).unionByName(now.withColumn("versie", F.lit("nu"))).where(year_month(F.col("jaar"), F.col("maand")) <= last_month)
+    sums = rows.groupBy(*keys, "versie").agg(*measure_aggregates(measures))
+    of = lambda m, v: F.coalesce(F.sum(F.when(F.col("versie") == v, F.col(m))), F.lit(0.0)).alias(f"{m}_{v}")
+    return sums.groupBy(*keys).agg(*[of(m, v) for m in measures for v in ("toen", "nu")])

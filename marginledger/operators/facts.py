@@ -71,8 +71,7 @@ def paid_hours_by_validity(arbeidstijd: DataFrame, arbeidstijdtypes: DataFrame)
     """Each paid-hours line with every hour type valid on its date that counts for the ledger.
 
     Match: equal code and category, ``geldigvan <= datum <= geldigtot`` and the ledger property. Overlapping
-    types count a line twice; a line without a match gives one row with 0 hours. The type list is a small fixed
-    table, so it is broadcast and the join stays a hash join with a range residual.
+    types count a line twice; a line without a match gives one row with 0 hours.
     """
     types = arbeidstijdtypes.where(F.col("eigenschappen").contains(LEDGER_HOUR_PROPERTY)).select(
         F.col("code").alias("_t_code"),
@@ -87,7 +86,7 @@ def paid_hours_by_validity(arbeidstijd: DataFrame, arbeidstijdtypes: DataFrame)
         & (F.col("datum") >= F.col("_t_van"))
         & (F.col("datum") <= F.col("_t_tot"))
     )
-    joined = arbeidstijd.join(F.broadcast(types), cond, "left")
+    joined = arbeidstijd.join(types, cond, "left")
     return joined.select(
         "contractreferentieid",
         "datum",
@@ -115,7 +114,7 @@ def hour_lines_with_several_types(arbeidstijd: DataFrame, arbeidstijdtypes: Data
     """One row ``n``: paid-hours lines (repeats counted) that more than one valid ledger hour type matches.
 
     The matching types depend only on (code, category, date), so lines are first counted per that key and only
-    the distinct keys meet the broadcast type list.
+    the distinct keys meet the type list.
     """
     types = arbeidstijdtypes.where(F.col("eigenschappen").contains(LEDGER_HOUR_PROPERTY))
     keys = arbeidstijd.groupBy("code", "werknemerskengetal", "datum").agg(F.count(F.lit(1)).alias("_lines"))
@@ -126,7 +125,7 @@ def hour_lines_with_several_types(arbeidstijd: DataFrame, arbeidstijdtypes: Data
         & (keys["datum"] <= types["geldigtot"])
     )
     matched = (
-        keys.join(F.broadcast(types), cond, "inner")
+        keys.join(types, cond, "inner")
         .groupBy(keys["code"], keys["werknemerskengetal"], keys["datum"], keys["_lines"])
         .agg(F.count(F.lit(1)).alias("_types"))
     )

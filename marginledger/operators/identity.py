@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginledger.functions.text import PY_WHITESPACE
+
 # Decision priority: a higher rank wins. Manual beats confirmed and rejected, which beat automatic matches.
 SOURCE_RANK = {"manual": 3, "confirmed": 2, "rejected": 2, "auto": 1}
 
@@ -126,3 +128,23 @@ def unmapped_history_customers(history: DataFrame, customer_map: DataFrame) -> D
     ).distinct()
     keys = customer_map.select("historiek_klantref")
     return pairs.join(keys, "historiek_klantref", "left_anti")
+
+
+def _words(*names: Column) -> Column:
+    """The lower-cased words of a name in sorted order, so that names with the same words are equal; NULL without words."""
+    text = F.lower(F.concat_ws(" ", *names))
+    words = F.sort_array(F.array_remove(F.split(text, f"{PY_WHITESPACE}+"), ""))
+    return F.when(F.size(words) > 0, F.array_join(words, " "))
+
+
+def auto_worker_matches(history: DataFrame, personen: DataFrame) -> DataFrame:
+    """Former-system workers whose name has the same words as a live worker's, in any order.
+
+    The live id is given only if it is the single one that matches; workers whose own id matches are left out.
+    """
+    former = history.where("persoonreferentieid IS NOT NULL").select(F.col("persoonreferentieid").alias("historiek_persoonref"), _words("familienaam").alias("_w"))
+    live = personen.select("referentieid", _words("voornaam", "familienaam").alias("_w"))
+    pairs = former.where("_w IS NOT NULL").distinct().join(live.where("_w IS NOT NULL").distinct(), "_w")
+    found = pairs.groupBy("historiek_persoonref").agg(
+        F.count_distinct("referentieid").alias("kandidaten"), F.min("referentieid").alias("_one"), F.bool_or(F.col("referentieid") == F.col("historiek_persoonref")).alias("_same"))
+    return found.where("NOT _same").select("historiek_persoonref", F.when(F.col("kandidaten") == 1, F.col("_one")).alias("persoonreferentieid"), "kandidaten")

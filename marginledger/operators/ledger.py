@@ -69,8 +69,8 @@ def finish_daily(sums: DataFrame, exact: bool = False) -> DataFrame:
         *DAILY_MEASURES,
         kost.alias("kost"),
     ).withColumn("marge", marge)
-    out = out.withColumn("margeperuur", ratio(money(F.col("marge")), money(F.col("verloonde_uren")), 2)).withColumn(
-        "margeprocent", ratio(money(F.col("marge")), money(F.col("omzet")), 2, factor=100)
+    out = out.withColumn("margeperuur", ratio(money(F.col("marge")), money(F.col("verloonde_uren")))).withColumn(
+        "margeprocent", ratio(money(F.col("marge")), money(F.col("omzet")), factor=100)
     )
     doubles = [] if exact else DAILY_MEASURES + ["kost", "marge", "margeperuur", "margeprocent"]
     return out.select(*[F.col(c).cast("double").alias(c) if c in doubles else F.col(c) for c in DAILY_COLUMNS])

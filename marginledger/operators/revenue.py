@@ -83,7 +83,8 @@ def weekly_live_ledger(daily: DataFrame, revenue: DataFrame, klant: DataFrame) -
     joined = base.join(
         rev, (base["_key"] == rev["_r_persoon"]) & (base["datum"] == rev["_r_datum"]), "left"
     )
-    rows = joined.join(names, joined["klantreferentieid"] == names["_k_id"], "left").select(
+    joined = joined.withColumn("_k_key", spread_null_key(F.col("klantreferentieid"), F.col("persoonreferentieid"), F.col("datum")))
+    rows = joined.join(names, joined["_k_key"] == names["_k_id"], "left").select(
         *keep,
         "klantreferentieid",
         "klantnaam",
@@ -94,7 +95,7 @@ def weekly_live_ledger(daily: DataFrame, revenue: DataFrame, klant: DataFrame) -
     weekly = rows.groupBy(*LIVE_KEY).agg(*[F.sum(c).alias(c) for c in summed])
     weekly = weekly.withColumn(
         "marge", F.col("omzet_gefactureerd") + F.col("omzet_te_factureren") - F.col("kost")
-    ).withColumn("margeperuur", ratio(money(F.col("marge")), money(F.col("verloonde_uren")), 2))
+    ).withColumn("margeperuur", ratio(money(F.col("marge")), money(F.col("verloonde_uren"))))
     return weekly.select(*[F.col(c).cast("double").alias(c) if c not in LIVE_KEY else F.col(c) for c in LIVE_COLUMNS])
 
 

@@ -5,10 +5,9 @@ ledger; history lines -> typed history; decisions + name matches -> customer map
 ledger). Jobs that store a stage (refresh, history import, map merge) replace the stage here with the stored
 table via ``with_stage``.
 
-Shared stages feed several consumers (the live ledger feeds the customer map twice and the conformed ledger
-once). With ``materialize`` on, each shared stage is computed once and checkpointed into the cluster's shared
-checkpoint folder, which also cuts the lineage of the long chain, so a lost executor recomputes from the last
-checkpoint instead of from the raw tables. Without a checkpoint folder the pipeline stays fully lazy.
+Stages that feed several consumers (the live ledger feeds the customer map twice and the conformed ledger once) are
+computed once per pipeline and checkpointed into the cluster's shared checkpoint folder, which also cuts the lineage
+of the long chain. A pipeline is made for one report or job and never kept: the next one reads the sources anew.
 """
 
 from __future__ import annotations
@@ -19,12 +18,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from marginledger.operators import conform, facts, identity, ledger, revenue, versions
+from marginledger.session import ensure_checkpoint_folder
 from marginledger.sources import category_map, external_hours, history_csv
 from marginledger.sources.tables import SourceTables
 
 
-# Stages that several consumers read; checkpointed once when the pipeline materializes.
-SHARED_STAGES = {"daily_exact", "revenue", "live", "history_records", "history", "customer_map", "conformed"}
+#: Stages that several consumers read.
+SHARED_STAGES = {"live", "history"}
 
 
 @dataclass
@@ -33,24 +33,22 @@ class LedgerPipeline:
     stages: dict[str, DataFrame] = field(default_factory=dict)
     date_from: dt.date | None = None
     date_to: dt.date | None = None
-    materialize: bool = False
+    _built: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     def with_stage(self, **frames: DataFrame) -> "LedgerPipeline":
-        merged = dict(self.stages)
-        merged.update(frames)
-        return LedgerPipeline(self.sources, merged, self.date_from, self.date_to, self.materialize)
+        """A pipeline that takes these stages as given; whatever was built without them is built again."""
+        return LedgerPipeline(self.sources, self.stages | frames, self.date_from, self.date_to)
 
-    def _can_checkpoint(self) -> bool:
-        return bool(self.sources.spark.sparkContext.getCheckpointDir())
-
-    def _stage(self, name: str, build) -> DataFrame:
+    def _stage(self, name: str, build, shared: bool = False) -> DataFrame:
         if name in self.stages:
             return self.stages[name]
-        df = build()
-        if self.materialize and name in SHARED_STAGES and self._can_checkpoint():
-            df = df.checkpoint(eager=True)
-            self.stages[name] = df
-        return df
+        if name not in self._built:
+            frame = build()
+            if shared or name in SHARED_STAGES:
+                ensure_checkpoint_folder(self.sources.spark)
+                frame = frame.checkpoint(eager=True)
+            self._built[name] = frame
+        return self._built[name]
 
     # --- cost ledger -------------------------------------------------------------------------------------------
     @property
@@ -65,7 +63,7 @@ class LedgerPipeline:
 
     @property
     def current_contracts(self) -> DataFrame:
-        return versions.contract_versions(self.sources.contracten)
+        return self._stage("current_contracts", lambda: versions.contract_versions(self.sources.contracten))
 
     @property
     def current_persons(self) -> DataFrame:
@@ -120,7 +118,7 @@ class LedgerPipeline:
 
     @property
     def external_hours(self) -> DataFrame:
-        return self._stage("external_hours", lambda: external_hours.validated_hours(self.sources.uren_extern))
+        return self._stage("external_hours", lambda: external_hours.checked_hours(self.sources.uren_extern))
 
     @property
     def auto_matches(self) -> DataFrame:
@@ -143,3 +141,8 @@ class LedgerPipeline:
             "conformed",
             lambda: conform.conformed_ledger(self.history, self.live, self.customer_map, self.category_map),
         )
+
+    @property
+    def conformed_once(self) -> DataFrame:
+        """The conformed ledger for reports that scan it several times."""
+        return self._stage("conformed_once", lambda: self.conformed, shared=True)

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginledger.operators import conform, diagnostics, ledger, lookups, metrics, revenue, similarity
+from marginledger.functions import periods
+from marginledger.operators import charts, conform, diagnostics, identity, ledger, lookups, metrics, revenue, similarity, versions
 from marginledger.plans import jobs
 from marginledger.plans.pipeline import LedgerPipeline
 from marginledger.sources.tables import SourceTables
@@ -23,25 +24,9 @@ LEDGER_DATE_FROM = dt.date(2025, 3, 1)
 LEDGER_DATE_TO = dt.date(2025, 5, 31)
 
 
-_PIPELINES: dict[tuple[str, str], LedgerPipeline] = {}
-
-
 def pipeline(spark: SparkSession, base_dir: str) -> LedgerPipeline:
-    """The chain over ``base_dir``, shared by the reports of one session.
-
-    Like a dashboard reading the refreshed ledger table instead of rebuilding it per request, the shared stages
-    (daily and live ledger, history, customer map, conformed ledger) are checkpointed once per session and data
-    folder when a checkpoint folder is set; every report then starts from those materialized stages.
-    """
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _PIPELINES:
-        _PIPELINES[key] = LedgerPipeline(SourceTables(spark, base_dir), materialize=True)
-    return _PIPELINES[key]
-
-
-def fresh_pipeline(spark: SparkSession, base_dir: str) -> LedgerPipeline:
-    """A pipeline that rebuilds every stage from the raw tables (nothing shared with earlier reports)."""
-    return LedgerPipeline(SourceTables(spark, base_dir), materialize=True)
+    """The chain over the tables as they are now."""
+    return LedgerPipeline(SourceTables(spark, base_dir))
 
 
 # --- cost ledger ------------------------------------------------------------------------------------------------
@@ -137,7 +122,9 @@ def unmapped_history_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conformed_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pipeline(spark, base_dir).conformed
+    """Store the customer map, and conform history and live ledger with the stored map."""
+    p = pipeline(spark, base_dir)
+    return p.with_stage(live=p.live, history=p.history, customer_map=jobs.merge_customer_map(p, jobs.default_store(spark, base_dir))).conformed
 
 
 def history_month_precedence(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,7 +134,7 @@ def history_month_precedence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     p = pipeline(spark, base_dir)
-    return lookups.row_breakdown(p.live, p.history, p.conformed)
+    return lookups.row_breakdown(p.live, p.history, p.conformed_once)
 
 
 def history_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,14 +152,13 @@ def hours_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # --- metrics --------------------------------------------------------------------------------------------------
-# Named periods of the period report: (name, mode, value), relative to AS_OF.
 PERIODS = [
-    ("all", "all", None),
-    ("ltm", "ltm", None),
-    ("ytd", "ytd", None),
-    ("year_2025", "year", "2025"),
-    ("range_2025_04_2025_09", "range", "2025-04..2025-09"),
-    ("since_2025_07", "since", "2025-07"),
+    periods.all_time(),
+    periods.last_twelve_months(AS_OF),
+    periods.year_to_date(AS_OF),
+    periods.year(2025),
+    periods.months(202504, 202509),
+    periods.since(202507),
 ]
 # Dashboard boards start at this month (YYYYMM).
 BOARD_SINCE = 202501
@@ -195,7 +181,7 @@ def segment_yearly_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def period_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.period_totals(pipeline(spark, base_dir).conformed, PERIODS, AS_OF)
+    return metrics.period_totals(pipeline(spark, base_dir).conformed, PERIODS)
 
 
 def rolling_twelve_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,7 +201,7 @@ def hours_per_worker(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.kpi_summary(pipeline(spark, base_dir).conformed, AS_OF)
+    return metrics.kpi_summary(pipeline(spark, base_dir).conformed, PERIODS[:3])
 
 
 def hours_live_else_external(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -225,7 +211,7 @@ def hours_live_else_external(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def multi_series_board(spark: SparkSession, base_dir: str) -> DataFrame:
     p = pipeline(spark, base_dir)
-    conformed = p.conformed
+    conformed = p.conformed_once
     return metrics.multi_series_board(
         metrics.segment_monthly_measures(conformed),
         metrics.rolling_twelve_month(conformed),
@@ -315,27 +301,71 @@ def merge_customer_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def last_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run a refresh of the live ledger, then report from the run log the newest refresh run (its latest status)
-    and every refresh run whose latest status is still ``running``."""
-    store = jobs.default_store(spark, base_dir)
-    jobs.refresh_live_ledger(pipeline(spark, base_dir), store)
-    return lookups.last_runs(store.run_log(), "live")
+    """The newest refresh of the live ledger and every refresh still marked running, from the run log."""
+    return lookups.last_runs(jobs.default_store(spark, base_dir).run_log(), "live")
+
+
+def nightly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run every load in order, store the results, and report what each has stored."""
+    return jobs.refresh_all(SourceTables(spark, base_dir), jobs.default_store(spark, base_dir))[1]
 
 
 def export_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The filtered conformed ledger as export lines: header, then one ';'-separated line per row."""
-    return jobs.export_lines(pipeline(spark, base_dir).conformed, EXPORT_FILTERS)
+    """Write the filtered conformed ledger as one text file and return its lines."""
+    return jobs.export_ledger(pipeline(spark, base_dir).conformed, EXPORT_FILTERS, jobs.default_store(spark, base_dir))
+
+
+# --- charts and comparisons ---------------------------------------------------------------------------------------
+def chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every point of every chart and return the stored table."""
+    p = pipeline(spark, base_dir)
+    build = lambda: charts.chart_points(p.conformed_once, p.live, p.external_hours, PERIODS)
+    return jobs.default_store(spark, base_dir).replace("chart_points", build)
 
 
 def metric_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every registered metric key answered through the one dispatcher (segment all, month grain, all periods)."""
+    """Every metric for every segment, grain and period, with unit and kind of chart."""
+    p = pipeline(spark, base_dir)
+    return charts.with_units(charts.chart_points(p.conformed_once, p.live, p.external_hours, PERIODS))
+
+
+def branch_segment_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.branch_segment_matrix(pipeline(spark, base_dir).conformed)
+
+
+def customer_ltm_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.customer_ltm_trend(pipeline(spark, base_dir).conformed_once)
+
+
+def hours_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = pipeline(spark, base_dir)
+    return metrics.hours_gap_report(p.live, p.external_hours)
+
+
+SEARCH_TEXTS = ["12", "VAN"]
+
+
+def field_value_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lookups.field_value_search(pipeline(spark, base_dir).conformed, SEARCH_TEXTS)
+
+
+def customer_revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    p = pipeline(spark, base_dir)
+    return diagnostics.customer_revenue_reconciliation(p.sources.facturen, p.sources.te_factureren, p.live)
+
+
+CLOSED_ON = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+LAST_CLOSED_MONTH = 202606
+
+
+def restated_closed_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed months per branch, as known at the close and as computed now."""
+    sources = SourceTables(spark, base_dir)
+    known = sources.contracten.where(F.col("lastmodified").isNull() | (F.col("lastmodified") < F.lit(CLOSED_ON)))
+    before = LedgerPipeline(sources, {"current_contracts": versions.contract_versions(known)})
+    return diagnostics.restated_months(before.live, LedgerPipeline(sources).live, LAST_CLOSED_MONTH)
+
+
+def auto_worker_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     p = pipeline(spark, base_dir)
-    parts = [
-        metrics.compute(key, "all", p.conformed, p.live, p.external_hours, grain="month", period_mode="all",
-                        as_of=AS_OF)
-        for key in metrics.METRIC_REGISTRY
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return identity.auto_worker_matches(p.history, p.sources.personen)

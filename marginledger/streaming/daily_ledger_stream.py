@@ -66,13 +66,12 @@ def read_ledger(spark: SparkSession, table_path: str) -> DataFrame:
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over a raw table: its folder of parquet parts, or a single ``<name>.parquet`` file in
     ``base_dir`` (picked out of the folder by a file-name filter)."""
-    import os
-
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isfile(path):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     return reader.parquet(path)
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marginledger.schemas import HISTORY_SCHEMA
+from marginledger.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from marginledger.sources import history_csv
 
 FILES_SCHEMA = T.StructType([T.StructField("bestand", T.StringType()), T.StructField("_batch", T.LongType())])
@@ -25,7 +26,9 @@ FILES_SCHEMA = T.StructType([T.StructField("bestand", T.StringType()), T.StructF
 def _done_files(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
     try:
         return spark.read.schema(FILES_SCHEMA).parquet(path).where(F.col("_batch") < before_batch).select("bestand")
-    except Exception:  # nothing imported yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], FILES_SCHEMA).select("bestand")
 
 
@@ -48,7 +51,7 @@ def start(spark: SparkSession, lines: DataFrame, out_path: str, checkpoint_path:
 
 
 def read_history(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{out_path}/history")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{out_path}/history").select(*HISTORY_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_path: str) -> DataFrame:

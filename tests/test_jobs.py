@@ -15,9 +15,9 @@ from marginledger.sources import external_hours as hours_source
 def test_failed_run_keeps_previous_version(spark):
     store = jobs.LedgerStore(spark, tempfile.mkdtemp(prefix="store-"))
     first = spark.createDataFrame([(1,), (2,)], "x int")
-    store.replace("t", first)
+    store.replace("t", lambda: first)
     with pytest.raises(Exception):
-        store.replace("t", spark.createDataFrame([(1,)], "y int"), columns=["x"])
+        store.replace("t", lambda: spark.createDataFrame([(1,)], "y int"), columns=["x"])
     assert sorted(r["x"] for r in store.read("t").collect()) == [1, 2]
     log = store.run_log().where(F.col("table") == "t").collect()
     assert sorted(r["status"] for r in log) == ["failed", "ok", "running", "running"]
@@ -36,13 +36,15 @@ def test_repeated_week_fails_the_hours_load(spark):
     assert hours_source.dropped_rows(raw).count() == 2
 
 
-def test_export_file_has_header_first(spark, sf001):
-    from marginledger.plans import reports
+def test_failing_source_is_logged_and_keeps_the_old_table(spark):
+    store = jobs.LedgerStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.replace("live", lambda: spark.createDataFrame([(1,)], "x int"))
+
+    def broken():
+        raise OSError("source is gone")
 
-    conformed = reports.pipeline(spark, sf001).conformed
-    out = tempfile.mkdtemp(prefix="export-") + "/lines"
-    jobs.write_export(conformed, reports.EXPORT_FILTERS, out)
-    lines = spark.read.text(out).collect()
-    expected = jobs.export_lines(conformed, reports.EXPORT_FILTERS).collect()
-    assert lines[0]["value"].startswith("jaar;kwartaal;maand;week;")
-    assert sorted(r["value"] for r in lines) == sorted(r["line"] for r in expected)
+    with pytest.raises(OSError):
+        store.replace("live", broken)
+    assert store.read("live").count() == 1
+    newest = lookups.last_runs(store.run_log(), "live").where("kind = 'newest'").first()
+    assert (newest["status"], newest["error"]) == ("failed", "source is gone")

@@ -6,9 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from marginledger.functions import periods
 from marginledger.operators import metrics
 from marginledger.schemas import CONFORMED_COLUMNS, LIVE_COLUMNS
 
+AS_OF = dt.date(2026, 12, 15)
+
 
 def _ledger(spark, rows):
     base = {c: None for c in CONFORMED_COLUMNS}
@@ -51,7 +54,7 @@ def test_rolling_window_counts_present_months(spark):
 def test_kpi_null_billed_adds_nothing_but_series_adds_to_bill(spark):
     df = _ledger(spark, [{"jaar": 2026, "maand": 3, "omzet_gefactureerd": None, "omzet_te_factureren": 10.0,
                           "marge": 0.0}])
-    kpi = {(r["segment"], r["period"]): r for r in metrics.kpi_summary(df, dt.date(2026, 12, 15)).collect()}
+    kpi = {(r["segment"], r["period"]): r for r in metrics.kpi_summary(df, [periods.all_time(), periods.last_twelve_months(AS_OF)]).collect()}
     assert kpi[("all", "all")]["omzet"] == 0.0 and kpi[("all", "all")]["marge_pct"] is None
     monthly = metrics.segment_monthly_measures(df).where(F.col("segment") == "all").first()
     assert monthly["omzet"] == 10.0 and monthly["lbl"] == "2026-03"
@@ -70,8 +73,7 @@ def test_live_hours_prevail_and_external_fills(spark):
 
 def test_period_totals_fill_empty_cells(spark):
     df = _ledger(spark, [{"jaar": 2024, "maand": 1, "loonkost": 3.0, "persoonreferentieid": "p"}])
-    periods = [("all", "all", None), ("ytd", "ytd", None)]
-    out = {(r["segment"], r["period"]): r for r in metrics.period_totals(df, periods, dt.date(2026, 12, 15)).collect()}
+    out = {(r["segment"], r["period"]): r for r in metrics.period_totals(df, [periods.all_time(), periods.year_to_date(AS_OF)]).collect()}
     assert len(out) == 12
     assert out[("all", "all")]["loonkost"] == 3.0 and out[("all", "all")]["medewerkers"] == 1
     assert out[("all", "ytd")]["loonkost"] == 0.0 and out[("all", "ytd")]["medewerkers"] == 0
@@ -88,3 +90,17 @@ def test_approx_counts_exact_for_small_groups(spark, sf001):
     for k, (m, c) in exact.items():
         for e, a in ((m, approx[k][0]), (c, approx[k][1])):
             assert (a == e) if e < 20 else abs(a - e) <= 0.05 * e
+
+
+def test_period_bounds():
+    assert periods.last_twelve_months(AS_OF).months[0] == 202601 and periods.last_twelve_months(AS_OF).weeks[0] == 202551
+    assert periods.last_twelve_months(dt.date(2026, 3, 1)).months[0] == 202504
+    assert periods.year_to_date(AS_OF).months == (202600, 202699)
+    assert periods.months(202504, 202509).name == "range_2025_04_2025_09"
+
+
+def test_customer_trend_ranks_names_and_lists_their_ids(spark):
+    rows = [{"jaar": 2025, "maand": m, "klantnaam": n, "klantreferentieid": i, "omzet_gefactureerd": v} for m in range(1, 13) for n, i, v in (("a", "9", 1.0), ("a", "10", 1.0), (None, None, 5.0))]
+    rows.append({"jaar": 2025, "maand": 1, "klantnaam": "big", "omzet_te_factureren": 99.0})
+    out = {r["klantnaam"]: r for r in metrics.customer_ltm_trend(_ledger(spark, rows)).collect()}
+    assert {n: (r["maand"], r["omzet_ltm"], r["rang"], r["klantreferenties"]) for n, r in out.items()} == {"a": (12, 24.0, 3, ["10", "9"]), None: (12, 60.0, 2, [])}

@@ -56,3 +56,9 @@ def test_exact_pairs_on_data_equal_brute_force(spark, sf001):
     live = [tuple(r) for r in live_names(p.live).collect()]
     got = {tuple(r) for r in reports.suggest_customer_pairs(spark, sf001).collect()}
     assert got == _brute(hist, live)
+
+
+def test_short_lists_lose_no_pair(spark):
+    h = spark.createDataFrame([("h1", "Bouw\u00a0Peeters")], "historiek_klantref string, historiek_klantnaam string")
+    live = spark.createDataFrame([("1", "bouw  peters")], "klantreferentieid string, klantnaam string")
+    assert blocked_customer_pairs(h, live).collect() == suggest_customer_pairs(h, live).collect() != []
