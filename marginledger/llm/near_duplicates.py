@@ -27,7 +27,7 @@ from marginledger.llm.set_sketch import BANDS, REGISTERS, ROWS, registers, shing
 from marginledger.llm.storage import stored
 
 #: Shingles and documents that a block of a bucket holds about.
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1000
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 500
 #: How far an estimate may fall below the threshold before a pair is given up: five standard errors.
 SLACK = 5 * (0.25 / REGISTERS) ** 0.5
 #: Columns of the incidence matrix at a time.
