@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginledger.operators import facts, ledger, versions
 from marginledger.schemas import DAILY_ATTRIBUTES, DAILY_MEASURES, RAW_SCHEMAS
+from marginledger.session import ensure_checkpoint_folder
 from marginledger.sources.tables import SourceTables
 
 
@@ -63,6 +64,12 @@ def read_ledger(spark: SparkSession, table_path: str) -> DataFrame:
     return ledger.finish_daily(latest)
 
 
+def state_folder(spark: SparkSession, name: str, base_dir: str) -> str:
+    """Where a stream over ``base_dir`` keeps its progress and tables: the same folder at every start."""
+    key = uuid.uuid5(uuid.NAMESPACE_URL, base_dir.rstrip("/")).hex[:12]
+    return f"{ensure_checkpoint_folder(spark)}/marginledger-streams/{name}-{key}"
+
+
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over a raw table: its folder of parquet parts, or a single ``<name>.parquet`` file in
     ``base_dir`` (picked out of the folder by a file-name filter)."""
@@ -83,10 +90,8 @@ def line_streams(spark: SparkSession, base_dir: str, names: list[str], max_files
 
 
 def streaming_daily_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the maintenance stream over the line tables until every line has arrived; return the ledger."""
-    from marginledger.session import ensure_checkpoint_folder
-
-    root = f"{ensure_checkpoint_folder(spark)}/marginledger-streams/daily-{uuid.uuid4().hex[:12]}"
+    """Take in the lines that arrived since the last call; return the maintained ledger."""
+    root = state_folder(spark, "daily", base_dir)
     tables = SourceTables(spark, base_dir)
     q = start(spark, line_streams(spark, base_dir, ["loonregels", "facturen", "arbeidstijd"]), tables,
               f"{root}/table", f"{root}/checkpoint")

@@ -9,8 +9,6 @@ input files were read.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginledger.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from marginledger.sources import history_csv
+from marginledger.streaming.daily_ledger_stream import state_folder, table_stream
 
 FILES_SCHEMA = T.StructType([T.StructField("bestand", T.StringType()), T.StructField("_batch", T.LongType())])
 
@@ -38,7 +37,7 @@ def start(spark: SparkSession, lines: DataFrame, out_path: str, checkpoint_path:
         done = _done_files(spark, f"{out_path}/files", batch_id)
         new = batch.join(done, "bestand", "left_anti")
         recs = history_csv.with_fields(history_csv.records(new))
-        recs = recs.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else recs
+        recs = recs.checkpoint(eager=True)
         history_csv.typed_history(recs).write.mode("overwrite").parquet(f"{out_path}/history/batch={batch_id}")
         history_csv.quarantine(recs).write.mode("overwrite").parquet(f"{out_path}/quarantine/batch={batch_id}")
         new.select("bestand").distinct().withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(
@@ -59,12 +58,8 @@ def read_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def streaming_history_import(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the stored history lines through the file import and return the typed history."""
-    from marginledger.session import ensure_checkpoint_folder
-
-    root = f"{ensure_checkpoint_folder(spark)}/marginledger-streams/history-{uuid.uuid4().hex[:12]}"
-    from marginledger.streaming.daily_ledger_stream import table_stream
-
+    """Import the history files that arrived since the last call; return the whole typed history."""
+    root = state_folder(spark, "history", base_dir)
     lines = table_stream(spark, base_dir, "historiek_regels")
     q = start(spark, lines, f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()

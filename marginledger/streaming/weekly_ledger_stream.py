@@ -16,14 +16,12 @@ readers see the previous ledger or the new one, never a half-applied batch.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginledger.operators import revenue
-from marginledger.plans.jobs import LedgerStore
+from marginledger.plans.jobs import LedgerStore, default_store
 from marginledger.schemas import LIVE_COLUMNS
 from marginledger.sources.tables import SourceTables
 from marginledger.streaming import daily_ledger_stream
@@ -68,17 +66,17 @@ def read_daily_exact(spark: SparkSession, table_path: str) -> DataFrame:
 
 def publish_weekly(spark: SparkSession, root: str, tables: SourceTables, store: LedgerStore) -> DataFrame:
     """Derive the weekly ledger from the maintained aggregates and publish it as the new stored version."""
-    weekly = revenue.weekly_live_ledger(
-        read_daily_exact(spark, f"{root}/daily"), read_revenue(spark, f"{root}/revenue"), tables.klant
-    )
+
+    def weekly() -> DataFrame:
+        daily, billed = read_daily_exact(spark, f"{root}/daily"), read_revenue(spark, f"{root}/revenue")
+        return revenue.weekly_live_ledger(daily, billed, tables.klant)
+
     return store.replace("live", weekly, columns=LIVE_COLUMNS)
 
 
 def streaming_weekly_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run both maintenance streams over the line tables until every line has arrived, publish, return."""
-    from marginledger.session import ensure_checkpoint_folder
-
-    root = f"{ensure_checkpoint_folder(spark)}/marginledger-streams/weekly-{uuid.uuid4().hex[:12]}"
+    """Take in the lines that arrived since the last call, publish the stored live ledger anew, and return it."""
+    root = daily_ledger_stream.state_folder(spark, "weekly", base_dir)
     tables = SourceTables(spark, base_dir)
     streams = daily_ledger_stream.line_streams(
         spark, base_dir, ["loonregels", "facturen", "arbeidstijd", "te_factureren"]
@@ -88,4 +86,4 @@ def streaming_weekly_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
                         f"{root}/checkpoint-revenue")
     daily.awaitTermination()
     rev.awaitTermination()
-    return publish_weekly(spark, root, tables, LedgerStore(spark, f"{root}/store"))
+    return publish_weekly(spark, root, tables, default_store(spark, base_dir))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from decimal import Decimal
 
 from marginledger.plans import reports
 from marginledger.schemas import RAW_SCHEMAS
 from marginledger.sources.tables import SourceTables
 from marginledger.streaming import daily_ledger_stream as daily
+from marginledger.streaming import history_stream, weekly_ledger_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
+from tests.test_reports import DAY, HISTORY, ROWS, write
 
 
 def _split(spark, src: str, name: str, parts: int, dest: str) -> None:
@@ -35,3 +38,18 @@ def test_daily_stream_equals_batch_across_restart(spark):
     got = daily.read_ledger(spark, f"{work}/table")
     want = reports.daily_cost_ledger(spark, src)
     assert_same_rows(got.collect(), want.select(*got.columns).collect(), got.columns)
+
+
+def test_streams_go_on_where_they_stopped(spark, tmp_path):
+    folder = write(spark, tmp_path, ROWS)
+    more = spark.createDataFrame([("c1", "p1", "k2", DAY, Decimal(40))], RAW_SCHEMAS["facturen"])
+    history = spark.createDataFrame([("g", 1, HISTORY.replace("202502", "202503"))], RAW_SCHEMAS["historiek_regels"])
+    for arrived in (None, more):
+        if arrived:
+            arrived.write.mode("append").parquet(f"{folder}/facturen.parquet")
+            history.write.mode("append").parquet(f"{folder}/historiek_regels.parquet")
+        pairs = [(weekly_ledger_stream.streaming_weekly_ledger, reports.weekly_live_ledger), (history_stream.streaming_history_import, reports.typed_history)]
+        for stream, batch in pairs:
+            got, want = stream(spark, folder), batch(spark, folder)
+            assert got.columns == want.columns
+            assert_same_rows(got.collect(), want.collect(), got.columns)
