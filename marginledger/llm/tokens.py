@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 #: Words whose ids are kept; a worker starts anew when it has met more.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 
 
 class WordIds:
