@@ -58,10 +58,3 @@ def assert_same_rows(actual_rows, expected_rows, columns, ordered=False, limit_r
             diff = {c: (x, y) for c, x, y in zip(columns, ra, re_) if not _close(x, y)}
             lines.append(str(diff))
         raise AssertionError(f"{len(bad)} rows differ, e.g.\n" + "\n".join(lines))
-
-
-def assert_matches_sql(df, duck, sql, ordered=False):
-    cols = df.columns
-    actual = df.collect()
-    expected = duck.execute(sql).fetchall()
-    assert_same_rows(actual, expected, cols, ordered=ordered)

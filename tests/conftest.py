@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the data folders and a DuckDB connection over the same tables."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
@@ -9,11 +9,6 @@ import pytest
 
 from marginledger.session import build_session
 
-TABLES = [
-    "loonregels", "arbeidstijd", "arbeidstijdtypes", "contracten", "personen", "facturen", "te_factureren",
-    "klant", "historiek_regels", "uren_extern", "sektie_map", "klant_beslissingen",
-]
-
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -33,15 +28,3 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def duck(sf001):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
-    yield con
-    con.close()
