@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from marginledger.functions.numeric import ratio
+from marginledger.operators import lookups, metrics
 from marginledger.plans import jobs, reports
 from marginledger.schemas import RAW_SCHEMAS
 from marginledger.sources.external_hours import DuplicateWeekError
@@ -54,6 +55,11 @@ def folder(spark, tmp_path_factory):
     return write(spark, tmp_path_factory.mktemp("sources"), ROWS)
 
 
+@pytest.fixture(scope="module")
+def conformed(spark, folder):
+    return reports.pipeline(spark, folder).conformed_once
+
+
 def values(frame, *columns):
     return sorted((tuple(r[c] for c in columns) for r in frame.collect()), key=repr)
 
@@ -84,17 +90,17 @@ def test_conformed_ledger_and_its_inputs(spark, folder):
     assert dict(values(reports.row_breakdown(spark, folder), "name", "rows")) == {"live": 3, "historisch": 1, "conformed": 4, "conformed_live": 3, "conformed_historisch": 1}
 
 
-def test_measures(spark, folder):
-    monthly = reports.segment_monthly_measures(spark, folder).where("segment = 'all'")
+def test_measures(conformed):
+    monthly = metrics.segment_monthly_measures(conformed).where("segment = 'all'")
     assert values(monthly, "lbl", "omzet", "marge", "medewerkers", "klanten") == [("2025-02", 40, 28, 1, 1), ("2025-03", 400, 121, 2, 2)]
-    assert values(reports.segment_weekly_measures(spark, folder).where("segment = 'core'"), "lbl", "omzet", "uren") == [("2025-W10", 400, 8)]
-    assert values(reports.segment_yearly_measures(spark, folder).where("segment = 'main'"), "lbl", "omzet") == [("2025", 440)]
-    assert values(reports.branch_monthly_margin(spark, folder), "vestigingseenheidreferentieid", "maand", "marge", "margeperuur") == [("12701", 2, 28, 7), ("12701", 3, 98, 12.25), ("12702", 3, 30, None), (None, 3, -7, None)]
-    assert values(reports.branch_segment_matrix(spark, folder).where("segment = 'core'"), "vestigingseenheidreferentieid", "maand", "omzet") == [("12701", 2, 40), ("12701", 3, 320), ("12702", 3, 80)]
-    assert values(reports.customer_monthly_measures(spark, folder), "klantreferentieid", "maand", "omzet") == [("k1", 2, 40), ("k1", 3, 320), ("k2", 3, 80), (None, 3, 0)]
-    top = reports.top_customers(spark, folder).where("segment = 'all' AND metric = 'omzet'")
+    assert values(metrics.segment_weekly_measures(conformed).where("segment = 'core'"), "lbl", "omzet", "uren") == [("2025-W10", 400, 8)]
+    assert values(metrics.segment_yearly_measures(conformed).where("segment = 'main'"), "lbl", "omzet") == [("2025", 440)]
+    assert values(metrics.branch_monthly_margin(conformed), "vestigingseenheidreferentieid", "maand", "marge", "margeperuur") == [("12701", 2, 28, 7), ("12701", 3, 98, 12.25), ("12702", 3, 30, None), (None, 3, -7, None)]
+    assert values(metrics.branch_segment_matrix(conformed).where("segment = 'core'"), "vestigingseenheidreferentieid", "maand", "omzet") == [("12701", 2, 40), ("12701", 3, 320), ("12702", 3, 80)]
+    assert values(metrics.customer_monthly_measures(conformed), "klantreferentieid", "maand", "omzet") == [("k1", 2, 40), ("k1", 3, 320), ("k2", 3, 80), (None, 3, 0)]
+    top = metrics.top_customers(conformed).where("segment = 'all' AND metric = 'omzet'")
     assert values(top, "rank", "lbl", "val") == [(1, "Bouw NV", 360), (2, "Zorg BV", 80), (3, "(zonder klant)", 0)]
-    assert reports.rolling_twelve_month_per_customer(spark, folder).count() == 0
+    assert metrics.rolling_twelve_month_per_customer(conformed).count() == 0
 
 
 def test_charts_agree_with_the_reports(spark, folder):
@@ -121,12 +127,12 @@ def test_reconciliation_and_restated_months(spark, folder):
     assert moved == [("12701", 320, 320), ("12702", 0, 80), ("12703", 80, 0), (None, 0, 0)]
 
 
-def test_searches(spark, folder):
+def test_searches(spark, folder, conformed):
     assert values(reports.auto_worker_matches(spark, folder), "historiek_persoonref", "persoonreferentieid", "kandidaten") == [("w9", "p1", 1)]
-    assert values(reports.customer_lookup(spark, folder).where("label = 'Bouw NV'"), "klantreferentieid") == [("k1",)]
-    found = {r["value"] for r in reports.field_value_search(spark, folder).where("q = '12'").collect()}
+    assert values(lookups.customer_lookup(conformed, "bouw"), "klantreferentieid") == [("k1",)]
+    found = {r["value"] for r in lookups.field_value_search(conformed, ["12"]).collect()}
     assert found == {"12701", "12702"}
-    assert ("maand", "3") in values(reports.distinct_field_values(spark, folder), "field", "value")
+    assert ("maand", "3") in values(lookups.distinct_field_values(conformed), "field", "value")
 
 
 def test_export_is_one_file_with_its_header_first(spark, folder):
