@@ -1,9 +1,8 @@
 """Fingerprints of texts whose likeness falls with edit distance: Order MinHash.
 
-A text's k-mers are numbered by occurrence, so that repeats count. Each of `SIGNATURES` random orders picks its two
-least k-mers; their pair, in the order in which they stand in the text, is hashed into one part of the fingerprint. Texts
-that share k-mers in another order thus stay unlike. All orders pick from the `SAMPLE` k-mers with the least hashes: for
-longer texts a uniform sample that depends on the k-mers only, not on their places.
+A text's k-mers are numbered by occurrence, so that repeats count. Each of `SIGNATURES` random orders picks the two least
+of all k-mers; their pair, in the order in which they stand in the text, is hashed into one part of the fingerprint. Texts
+that share k-mers in another order thus stay unlike.
 
 The likeness of two fingerprints is the share of equal parts. Equal texts have equal fingerprints; null counts as empty;
 a text shorter than one k-mer is its own only k-mer.
@@ -19,7 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-K, SIGNATURES, SAMPLE = 6, 64, 256
+K, SIGNATURES = 6, 64
+#: K-mers are laid out in rows of `COLUMNS`, and `BLOCK` of them are ranked at once, to bound memory.
+COLUMNS, BLOCK = 256, 4096
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, SIGNATURES, 1), np.uint64) | np.uint64(1)
 
@@ -44,6 +45,34 @@ def occurrences(values: np.ndarray) -> np.ndarray:
     return number
 
 
+def two_least(ranks: np.ndarray) -> np.ndarray:
+    """Where each row has its least and its second least value; the least one is overwritten."""
+    row = np.arange(len(ranks))
+    first = ranks.argmin(1)
+    ranks[row, first] = np.iinfo(np.uint64).max
+    return np.stack([first, ranks.argmin(1)], 1)
+
+
+def picked(elements: np.ndarray) -> np.ndarray:
+    """Places of the two least elements in each order, by place.
+
+    They stand in the two columns with the least minima, so only these are searched after one pass over all elements.
+    """
+    n, top = len(elements), np.iinfo(np.uint64).max
+    least = np.full((SIGNATURES, COLUMNS), top)
+    for at in range(0, n, BLOCK):
+        ranks = elements[at : at + BLOCK] * SEEDS[0] + SEEDS[1]
+        whole = ranks.shape[1] // COLUMNS * COLUMNS
+        if whole:
+            np.minimum(least, ranks[:, :whole].reshape(SIGNATURES, -1, COLUMNS).min(1), out=least)
+        rest = least[:, : ranks.shape[1] - whole]
+        np.minimum(rest, ranks[:, whole:], out=rest)
+    places = (two_least(least)[:, :, None] + np.arange(0, n, COLUMNS)).reshape(SIGNATURES, -1)
+    inside = np.minimum(places, n - 1)
+    ranks = np.where(places < n, elements[inside] * SEEDS[0] + SEEDS[1], top)
+    return np.sort(np.take_along_axis(inside, two_least(ranks), 1), 1)
+
+
 def fingerprint(codes: np.ndarray) -> np.ndarray:
     """SIGNATURES 16-bit parts of a text given by its code points."""
     width = min(K, len(codes))
@@ -53,15 +82,8 @@ def fingerprint(codes: np.ndarray) -> np.ndarray:
         kmers = kmers * ODD + codes[i : i + n] + np.uint64(1)
     kmers = mixed(kmers)
     elements = mixed(kmers + occurrences(kmers) * SEEDS[0, 0])
-    if n > SAMPLE:
-        low = np.flatnonzero(elements <= np.partition(elements, SAMPLE - 1)[SAMPLE - 1])
-        kmers, elements = kmers[low], elements[low]
-    ranks = (elements * SEEDS[0] + SEEDS[1]) >> np.uint64(16)
-    row = np.arange(SIGNATURES)
-    first = ranks.argmin(1)
-    ranks[row, first] = np.iinfo(np.uint64).max
-    second = ranks.argmin(1)
-    pair = kmers[np.minimum(first, second)] * ODD + kmers[np.maximum(first, second)]
+    first, second = picked(elements).T
+    pair = kmers[first] * ODD + kmers[second]
     return (mixed(pair) >> np.uint64(48)).astype(">u2")
 
 

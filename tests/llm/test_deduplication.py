@@ -95,6 +95,22 @@ def test_likeness_needs_the_same_order():
     assert order_minhash.likeness(one, near) > order_minhash.likeness(one, other)
 
 
+@pytest.mark.parametrize("n", [1, 2, 255, 256, 257, 4096, 10000])
+def test_each_order_picks_from_all_elements(n):
+    elements = np.random.default_rng(n).integers(0, 2**64, n, np.uint64)
+    ranks = elements * order_minhash.SEEDS[0] + order_minhash.SEEDS[1]
+    assert (order_minhash.picked(elements) == np.sort(np.argsort(ranks, 1)[:, [0, min(1, n - 1)]], 1)).all()
+
+
+def test_likeness_of_a_text_with_one_twice_as_long():
+    """Both least k-mers of the longer text lie in the shared half for a quarter of the orders."""
+    found = []
+    for i in range(40):
+        codes = order_minhash.code_points("".join(random.Random(i).choices("abcdefghijklmnop", k=4000)))
+        found.append(order_minhash.likeness(*map(order_minhash.fingerprint, (codes, codes[:2000]))))
+    assert abs(np.mean(found) - 0.25) < 0.04
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "only")], [(None, "a"), (None, None), (3, "b"), (3, "b")]])
 def test_fingerprints_of_odd_tables(documents, rows):
     assert order_minhash.edit_fingerprints(documents(rows)).count() == len(rows)
