@@ -126,12 +126,12 @@ def model_from_samples(samples: dict[str, bytes]) -> LanguageModel:
 def fit_languages(examples: DataFrame, passages: int = 96, passage_chars: int = 320) -> LanguageModel:
     """Learn from `examples` (text, lang); rows with a null in either do not count.
 
-    Per language, `passages` texts chosen by a hash give a passage of `passage_chars` characters each, from a place that
+    Per language, `passages` different texts chosen by a hash give a passage of `passage_chars` characters each, from a place that
     the hash chooses. This bounds the model; prediction reads whole texts.
     """
     known = examples.where("lang IS NOT NULL AND trim(text) <> ''").withColumn("draw", F.xxhash64("text"))
     start = F.pmod("draw", F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1) + 1
-    drawn = known.select("lang", "draw", F.substring("text", start.cast("int"), F.lit(passage_chars)).alias("passage"))
+    drawn = known.select("lang", "draw", F.substring("text", start.cast("int"), F.lit(passage_chars)).alias("passage")).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
     rows = drawn.withColumn("rank", rank).where(F.col("rank") <= passages).collect()
     samples: dict[str, list[str]] = {}
