@@ -14,7 +14,7 @@ from marginledger.llm.packing import packed_pieces
 from marginledger.llm.quality import ACCEPT, fit_quality, quality_scores
 from marginledger.llm.queries import TOXIC_FROM, table, vocabulary_file
 from marginledger.llm.repeated_text import deduplicated
-from marginledger.llm.storage import stored
+from marginledger.llm.storage import row_key, stored
 from marginledger.llm.toxicity import fit_toxicity, toxicity_scores
 
 
@@ -31,9 +31,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least doc_id of each group that shares 80 % of its five-word shingles."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the least doc_id of each group that shares 80 % of its five-word shingles.
+
+    One without doc_id stays if no other in its group has one. Of rows with equal doc_id and text, one stays.
+    """
+    keyed = docs.withColumn("_key", row_key())
+    groups = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(first.alias("first")).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

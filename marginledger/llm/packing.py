@@ -70,8 +70,9 @@ def token_pieces(documents: DataFrame, path: str, capacity: int, end_id: int) ->
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
+    # As text, since pandas would turn whole numbers beside a null into floats.
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return documents.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, "doc_id string, piece int, start long, length long, ids_crc32 long").withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def packed_pieces(documents: DataFrame, path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -85,6 +86,7 @@ def packed_pieces(documents: DataFrame, path: str, capacity: int = 2048, end_id:
         sequence, offset = sum_of_squares(group["length"].to_numpy(), capacity)
         return group.assign(sequence_id=sequence * groups + group["group"].iloc[0], offset=offset).drop(columns="group")
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(groups, 1))))
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("group").applyInPandas(place, f"{kinds}, sequence_id long, offset long")
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(groups, 1)))).withColumn("doc_id", F.col("doc_id").cast("string"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in dealt.drop("group").schema)
+    placed = dealt.groupBy("group").applyInPandas(place, f"{kinds}, sequence_id long, offset long")
+    return placed.withColumn("doc_id", F.col("doc_id").cast(pieces.schema["doc_id"].dataType))

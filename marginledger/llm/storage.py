@@ -1,10 +1,11 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and keys that rows keep from table to table."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginledger.session import ensure_checkpoint_folder
 
@@ -17,8 +18,15 @@ def shared_path(spark: SparkSession, name: str) -> str:
 def stored(frame: DataFrame) -> DataFrame:
     """`frame` written as Parquet to the shared folder and read from there.
 
-    Cuts lineage: what follows neither repeats the work nor loses it with an executor.
+    Cuts lineage: what follows neither repeats the work nor loses it with an executor. Spark deletes the shuffle files of
+    finished work only once the driver's JVM collects its garbage, so that is asked for here.
     """
     path = shared_path(frame.sparkSession, "table")
     frame.write.parquet(path)
+    frame.sparkSession.sparkContext._jvm.System.gc()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def row_key() -> Column:
+    """A 64-bit digest of doc_id and text, never null: only rows that are equal in both share it."""
+    return F.xxhash64("doc_id", "text")

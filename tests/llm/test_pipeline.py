@@ -34,3 +34,19 @@ def test_each_stage_keeps_clean_documents(spark, sentences, tmp_path):
     assert all(passage[20:-20] not in cut[i] and cut[i] for i in sharing)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.collect()} == cut.keys()
+
+
+def test_near_duplicates_among_repeated_rows_and_rows_without_id(spark, documents, sentences):
+    a, b, c, d = (sentences(90, i) for i in range(4))
+    rows = [(7, a), (7, a), (None, a + " end"), (None, b), (None, b), (None, b + " end"), (None, c), (9, d), (8, d + " end"), (5, None), (None, "")]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(rows), "").collect()
+    found = sorted((r["doc_id"] or 0, (r["text"] or "").removesuffix(" end")) for r in kept)
+    assert found == sorted([(7, a), (0, b), (0, c), (8, d), (5, ""), (0, "")])
+    cut = corpus_pipeline.cut_repeated_text(spark, spark.createDataFrame(kept, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, cut)) == sorted(map(str, kept))
+
+
+def test_packing_keeps_large_ids_beside_rows_without_id(spark, documents):
+    rows = [(2**60 + 1, "one"), (None, "two"), (3, None)]
+    packed = corpus_pipeline.pack(spark, documents(rows).coalesce(1), "").collect()
+    assert {r["doc_id"] for r in packed} == {2**60 + 1, None, 3}
