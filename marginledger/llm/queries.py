@@ -15,6 +15,7 @@ from marginledger.llm.order_minhash import edit_fingerprints
 from marginledger.llm.packing import packed_pieces
 from marginledger.llm.quality import ACCEPT, fit_quality, quality_scores
 from marginledger.llm.repeated_text import texts_without_repeats
+from marginledger.llm.storage import row_key
 from marginledger.llm.toxicity import fit_toxicity, toxicity_scores
 from marginledger.llm.url_rules import judged_urls
 
@@ -92,12 +93,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that the corpus holds more than once."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    changed = texts_without_repeats(documents).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("changed_sha256"))
+    changed = texts_without_repeats(documents).select("row_key", "n_removed", "n_spans", F.sha2("kept", 256).alias("changed_sha256"))
     raw = F.coalesce("text", F.lit("")).cast("binary")
-    all_documents = documents.select("doc_id", F.octet_length(raw).cast("long").alias("n_bytes"), F.sha2(raw, 256).alias("sha256"))
+    all_documents = documents.select(row_key().alias("row_key"), "doc_id", F.octet_length(raw).cast("long").alias("n_bytes"), F.sha2(raw, 256).alias("sha256"))
     none = F.lit(0).cast("long")
     counts = [F.coalesce(c, none).alias(c) for c in ("n_removed", "n_spans")]
-    return all_documents.join(changed, "doc_id", "left").select("doc_id", "n_bytes", *counts, F.coalesce("changed_sha256", "sha256").alias("kept_sha256"))
+    return all_documents.join(changed, "row_key", "left").select("doc_id", "n_bytes", *counts, F.coalesce("changed_sha256", "sha256").alias("kept_sha256"))
 
 
 def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ shares with the one before and only the bytes after that. Runs are dealt by the
 beginnings meet. A loser tree merges them; it knows how much two suffixes share and compares from there on. Suffixes that
 share enough bytes stand together afterwards. Of these, strings are equal whose bytes before the anchor are equal too.
 
-Texts are taken as UTF-8; null counts as empty. Rows with an equal doc_id must not occur.
+Texts are taken as UTF-8; null counts as empty. Rows are told apart by doc_id and text; where both are equal, each row
+counts as another document. doc_id may be null.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginledger.llm.set_sketch import mixed
-from marginledger.llm.storage import stored
+from marginledger.llm.storage import row_key, stored
 
 LENGTH, PREFIX = 200, 100
 SPAN = LENGTH - PREFIX + 1
@@ -117,16 +118,16 @@ def decoded(lengths: np.ndarray, sizes: np.ndarray, rest: bytes) -> Iterator[tup
         yield length, last
 
 
-def sorted_runs(texts: list[bytes], ids: list, places: list[np.ndarray], parts: int) -> Iterator[tuple]:
+def sorted_runs(texts: list[bytes], keys: list, places: list[np.ndarray], parts: int) -> Iterator[tuple]:
     """One front-coded run per part from the anchors of a batch of texts; `places` holds place, least and greatest offset
     in one number. Anchors with equal surroundings share one suffix that lists all of them."""
     found: dict[tuple[bytes, bytes, int], list[tuple]] = {}
-    for text, doc_id, packed in zip(texts, ids, places, strict=True):
+    for text, key, packed in zip(texts, keys, places, strict=True):
         for place, low, high in zip((packed >> 16).tolist(), (packed >> 8 & 255).tolist(), (packed & 255).tolist(), strict=True):
-            found.setdefault((text[place : place + LENGTH - low], text[place - high : place], low), []).append((doc_id, place))
+            found.setdefault((text[place : place + LENGTH - low], text[place - high : place], low), []).append((key, place))
     by_part: dict[int, list] = {}
-    for key, owners in found.items():
-        by_part.setdefault(int.from_bytes(hashlib.blake2b(key[0][:PREFIX], digest_size=8).digest()) % parts, []).append((*key, owners))
+    for surroundings, owners in found.items():
+        by_part.setdefault(int.from_bytes(hashlib.blake2b(surroundings[0][:PREFIX], digest_size=8).digest()) % parts, []).append((*surroundings, owners))
     for part, rows in by_part.items():
         rows.sort(key=lambda r: r[0])
         lengths, rest = front_coded([r[0] for r in rows])
@@ -153,7 +154,7 @@ def repeated_offsets(shares: np.ndarray, before: np.ndarray, low: np.ndarray, hi
 
 
 def spans_of_runs(runs: pd.DataFrame) -> pd.DataFrame:
-    """doc_id, first and last start of repeated strings, from all runs of a part."""
+    """row_key, first and last start of repeated strings, from all runs of a part."""
     number = lambda column: [np.frombuffer(x, np.uint8) for x in runs[column]]
     lengths, sizes, highs, lows = (number(c) for c in ("shared", "sizes", "highs", "lows"))
     order = np.array([*merged([decoded(*x) for x in zip(lengths, sizes, runs["rest"], strict=True)])], np.int64).reshape(-1, 2)
@@ -175,7 +176,7 @@ def spans_of_runs(runs: pd.DataFrame) -> pd.DataFrame:
     copies = counts[index[row]]
     owner = np.repeat(first_owner[index[row]] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
     ids, places = (np.concatenate([np.asarray(x) for x in runs[c]]) for c in ("ids", "places"))
-    return pd.DataFrame({"doc_id": ids[owner], "first": places[owner] - np.repeat(most, copies), "last": places[owner] - np.repeat(least, copies)})
+    return pd.DataFrame({"row_key": ids[owner], "first": places[owner] - np.repeat(most, copies), "last": places[owner] - np.repeat(least, copies)})
 
 
 def cut(text: bytes, firsts: np.ndarray, lasts: np.ndarray) -> tuple[bytes, int]:
@@ -192,8 +193,8 @@ def deduplicated(documents: DataFrame) -> DataFrame:
 
     Where a cut runs through a character, the rest of that character goes too. Texts may end up empty.
     """
-    changed = texts_without_repeats(documents).select(F.col("doc_id").alias("_doc_id"), _whole_characters(F.col("kept")).alias("_text"))
-    return documents.join(changed, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("text", F.coalesce("_text", "text")).drop("_doc_id", "_text")
+    changed = texts_without_repeats(documents).select(F.col("row_key").alias("_row_key"), _whole_characters(F.col("kept")).alias("_text"))
+    return documents.join(changed, row_key() == F.col("_row_key"), "left").withColumn("text", F.coalesce("_text", "text")).drop("_row_key", "_text")
 
 
 def _whole_characters(raw: Column) -> Column:
@@ -201,36 +202,37 @@ def _whole_characters(raw: Column) -> Column:
 
 
 def texts_without_repeats(documents: DataFrame) -> DataFrame:
-    """doc_id, `kept` (the remaining bytes), n_removed and n_spans of those `documents` (doc_id, text) that lose bytes."""
+    """row_key, doc_id, `kept` (the remaining bytes), n_removed and n_spans of those `documents` (doc_id, text) that lose
+    bytes; once for rows that are equal."""
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kind = documents.schema["doc_id"].dataType.simpleString()
     encoded = lambda text: (text or "").encode("utf-8", "replace")
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [anchors(np.frombuffer(encoded(text), np.uint8)) for text in batch["text"]]
             digest, place, low, high = map(np.concatenate, zip(*found, strict=True)) if found else [np.empty(0, np.int64)] * 4
-            yield pd.DataFrame({"doc_id": batch["doc_id"].repeat([len(f[0]) for f in found]).to_numpy(), "digest": digest, "place": place << 16 | low << 8 | high})
+            yield pd.DataFrame({"row_key": batch["row_key"].repeat([len(f[0]) for f in found]).to_numpy(), "digest": digest, "place": place << 16 | low << 8 | high})
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(sorted_runs([*map(encoded, batch["text"])], batch["doc_id"].tolist(), batch["places"].tolist(), parts), columns=columns)
+            yield pd.DataFrame(sorted_runs([*map(encoded, batch["text"])], batch["row_key"].tolist(), batch["places"].tolist(), parts), columns=columns)
 
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, firsts, lasts in zip(batch["doc_id"], map(encoded, batch["text"]), batch["firsts"], batch["lasts"], strict=True):
-                kept, spans = cut(text, firsts, lasts)
-                rows.append((doc_id, kept, len(text) - len(kept), spans))
-            yield pd.DataFrame(rows, columns=["doc_id", "kept", "n_removed", "n_spans"])
-
-    texts = documents.select("doc_id", "text")
-    all_anchors = stored(texts.mapInPandas(find, f"doc_id {kind}, digest long, place long"))
+    def remove(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, first, last in zip(map(encoded, texts), firsts, lasts, strict=True):
+            kept, spans = cut(text, first, last)
+            rows.append((kept, len(text) - len(kept), spans))
+        return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+
+    texts = documents.select(row_key().alias("row_key"), "doc_id", "text")
+    all_anchors = stored(texts.select("row_key", "text").mapInPandas(find, "row_key long, digest long, place long"))
     repeated = all_anchors.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    places = all_anchors.join(repeated, "digest").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    suspects = stored(texts.join(places, "doc_id"))
+    places = all_anchors.join(repeated, "digest").groupBy("row_key").agg(F.collect_set("place").alias("places"))
+    suspects = stored(texts.join(places, "row_key"))
     columns = ["part", "shared", "sizes", "highs", "lows", "rest", "before", "counts", "ids", "places"]
-    runs = suspects.mapInPandas(sort, f"part int, shared binary, sizes binary, highs binary, lows binary, rest binary, before binary, counts array<int>, ids array<{kind}>, places array<long>")
-    spans = runs.groupBy("part").applyInPandas(spans_of_runs, f"doc_id {kind}, first long, last long")
-    by_document = spans.groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
-    return suspects.select("doc_id", "text").join(by_document, "doc_id").mapInPandas(remove, f"doc_id {kind}, kept binary, n_removed long, n_spans long")
+    runs = suspects.select("row_key", "text", "places").mapInPandas(sort, "part int, shared binary, sizes binary, highs binary, lows binary, rest binary, before binary, counts array<int>, ids array<long>, places array<long>")
+    spans = runs.groupBy("part").applyInPandas(spans_of_runs, "row_key long, first long, last long")
+    by_document = spans.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    losing = suspects.select("row_key", "doc_id", "text").join(by_document, "row_key").dropDuplicates(["row_key"])
+    changed = F.pandas_udf(remove, "kept binary, n_removed long, n_spans long")("text", "spans.first", "spans.last")
+    return losing.select("row_key", "doc_id", changed.alias("changed")).select("row_key", "doc_id", "changed.*")

@@ -144,6 +144,14 @@ def test_cuts_equal_plain_ones(documents, sentences):
     assert kept == {i: found[i][0].decode("utf-8", "ignore") if i in found else t for i, t in rows}
 
 
+def test_rows_with_equal_or_no_ids_stay_apart(documents, sentences):
+    base, other, own = sentences(60), sentences(60, 1), sentences(60, 2)
+    rows = [(1, base), (1, base), (1, own), (None, other), (None, "x" + other), (None, own[:150]), (2**60 + 1, None)]
+    found = [(r["doc_id"], r["text"]) for r in repeated_text.deduplicated(documents(rows)).collect()]
+    expected = [(1, ""), (1, ""), (1, own), (None, ""), (None, "x"), (None, own[:150]), (2**60 + 1, None)]
+    assert Counter(found) == Counter(expected)
+
+
 def test_no_documents_nothing_cut(documents):
     assert repeated_text.deduplicated(documents([])).count() == 0
     assert repeated_text.deduplicated(documents([(1, None)])).first()["text"] is None
