@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginledger.llm.bpe import token_digests
+from marginledger.llm.collocations import collocations
 from marginledger.llm.host_rules import host_verdicts
 from marginledger.llm.language import detected_languages, fit_languages
 from marginledger.llm.near_duplicates import near_duplicate_groups
@@ -15,9 +16,11 @@ from marginledger.llm.order_minhash import edit_fingerprints
 from marginledger.llm.packing import packed_pieces
 from marginledger.llm.quality import ACCEPT, fit_quality, quality_scores
 from marginledger.llm.repeated_text import texts_without_repeats
+from marginledger.llm.similar_vectors import similar_vectors
 from marginledger.llm.storage import row_key
 from marginledger.llm.toxicity import fit_toxicity, toxicity_scores
 from marginledger.llm.url_rules import judged_urls
+from marginledger.llm.whitening import whitened
 
 URL_RULES = {
     "org/": "allow",
@@ -110,3 +113,22 @@ def document_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens: which piece of which document stands where."""
     return packed_pieces(table(spark, data_dir, "documents"), vocabulary_file("word_bpe_49k.json"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words for each language that stand together far more often than their parts do."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading components of each embedding, uncorrelated and of equal variance.
+
+    `deviation` is null where it does not fit a long."""
+    found = whitened(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine similarity of 0.95 or more; the first of each group is kept."""
+    groups = similar_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
