@@ -31,6 +31,8 @@ from marginledger.llm.storage import stored
 
 #: Counted buckets, the marks in the map (the leading bits of a bucket), and the parts of the map that tasks make.
 BUCKET_BITS, MAP_BITS, PART_BITS = 36, 27, 10
+#: Characters of text that are counted at once, to bound memory.
+CHUNK = 8_000_000
 BREAK = b"\xff"  # occurs in no UTF-8 text
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 UNKNOWN = "und"
@@ -57,7 +59,8 @@ def pair_buckets(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def by_language(batch: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, list[bytes], np.ndarray]]:
-    for language, texts in batch.groupby("lang")["text"]:
+    chunk = batch["text"].str.len().cumsum() // CHUNK
+    for (language, _), texts in batch.groupby(["lang", chunk])["text"]:
         numbers, words = numbered_words(texts)
         yield language, numbers, words, buckets(language, words)
 
@@ -102,7 +105,7 @@ def frequent_buckets(documents: DataFrame, least: int) -> np.ndarray:
 
 
 def windows(documents: DataFrame, marked: np.ndarray, length: int) -> DataFrame:
-    """lang, the words of a window (w1, w2, ...; empty where padded) and how often it occurs in a batch of texts."""
+    """lang, the words of a window (w1, w2, ...; empty where padded) and how often it occurs in some of the texts."""
     columns = [f"w{i + 1}" for i in range(length)]
     shared = documents.sparkSession.sparkContext.broadcast(marked)
 

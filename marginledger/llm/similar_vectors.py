@@ -33,7 +33,7 @@ from marginledger.llm.storage import stored
 from marginledger.llm.vectors import matrix, usable
 
 LINES = 32
-#: Vectors that a cell holds about; vectors of a block and of a task.
+#: Vectors that a cell holds about; rows of a block and of a task.
 CELL, BLOCK, TASK = 64, 1024, 20_000
 #: Similar pairs that share no cell, and similar pairs with fewer collisions than asked for.
 NO_CELL, TOO_FEW = 1e-3, 1e-6
@@ -91,8 +91,8 @@ def units(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1)[:, None]
 
 
-def dealt(rows: DataFrame, group: Column, vectors: int) -> DataFrame:
-    """`rows` with the task that compares them: `task`, `group`, and `block`, `i` and `j`.
+def dealt(rows: DataFrame, group: Column, expected: int) -> DataFrame:
+    """`rows`, about `expected` ones, with the task that compares them: `task`, `group`, and `block`, `i` and `j`.
 
     A group of at most BLOCK rows is compared in one task, with others. A larger one is dealt into blocks, and a row is
     repeated for each block that its own meets.
@@ -103,7 +103,7 @@ def dealt(rows: DataFrame, group: Column, vectors: int) -> DataFrame:
     placed = grouped.join(large, "group", "left").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-    tasks = F.lit(max(-(-vectors // TASK), 1))
+    tasks = F.lit(max(-(-expected // TASK), 1))
     task = F.when(F.col("blocks") == 1, F.pmod("group", tasks)).otherwise(F.xxhash64("group", "i", "j"))
     return met.withColumn("task", task).drop("size", "blocks", "other")
 
@@ -172,12 +172,13 @@ def similar_vectors(vectors: DataFrame, id_column: str, vector_column: str, cosi
     connect it with, itself included) for each row of `vectors`."""
     given = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("v"))
     n = given.count()
-    all_rows = stored(located(given, *planes(n, cosine), cosine))
+    sides, sets = planes(n, cosine)
+    all_rows = stored(located(given, sides, sets, cosine))
     linkable = all_rows.where("digest IS NOT NULL")
     classes = stored(linkable.groupBy("digest").agg(F.count("*").alias("copies"), *[F.any_value(c).alias(c) for c in ("v", "lines", "cells")]).withColumn("width", F.size("v")))
 
     placed = classes.select("digest", "lines", "width", F.posexplode("cells").alias("set", "cell"))
-    in_cells = dealt(placed, F.xxhash64("set", "cell", "width"), n).select("task", "group", "digest", "lines")
+    in_cells = dealt(placed, F.xxhash64("set", "cell", "width"), n * sets).select("task", "group", "digest", "lines")
     likely = components(stored(in_cells.groupBy("task").applyInPandas(candidates, "a binary, b binary")))
 
     # A component's least member has no row of its own there.
