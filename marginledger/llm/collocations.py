@@ -4,9 +4,9 @@ Every word starts one window: itself and the words after it in its piece of text
 longest windows are counted; a rollup adds them up to shorter and shorter beginnings, which gives the number of occurrences
 of every phrase at once. No list of phrases of each length is ever made.
 
-Most windows are unique, so nearly all of what they would send is of no use. A first pass counts words and pairs of words in
+Most windows are unique, so nearly all of what they would send is of no use. A first pass counts the beginnings of windows in
 2^`BUCKET_BITS` buckets, and a map of fixed size marks the buckets that reach the least frequency. Windows are then padded
-from the first word on that can't belong to a frequent phrase. A map that marks too much, as when words share a bucket, only
+from the first word on that can't end a frequent phrase. A map that marks too much, as when phrases share a bucket, only
 makes windows longer; all counts are exact.
 
 A phrase's score at a cut is the square of its own frequency over the product of its parts' frequencies, in millionths; the
@@ -54,8 +54,15 @@ def buckets(language: str, words: list[bytes]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words)) ^ np.uint64(xxhash.xxh3_64_intdigest(language))
 
 
-def pair_buckets(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first * ODD + second)
+def beginnings(numbers: np.ndarray, digests: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each place in the windows that start at every word: the words there, whether the pieces reach so far, and a digest
+    of the window up to there."""
+    padded, start = np.concatenate([numbers, np.zeros(length, np.int64)]), np.flatnonzero(numbers)
+    inside, digest = np.ones(len(start), bool), np.zeros(len(start), np.uint64)
+    for i in range(length):
+        word = padded[start + i]
+        inside, digest = inside & (word > 0), mixed(digest * ODD + digests[word])
+        yield word, inside, digest
 
 
 def by_language(batch: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, list[bytes], np.ndarray]]:
@@ -65,20 +72,18 @@ def by_language(batch: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, list[byt
         yield language, numbers, words, buckets(language, words)
 
 
-def frequent_buckets(documents: DataFrame, least: int) -> np.ndarray:
-    """The map of buckets with at least `least` words or pairs of words, as bits."""
+def frequent_buckets(documents: DataFrame, length: int, least: int) -> np.ndarray:
+    """The map of buckets with at least `least` beginnings of windows, as bits."""
     drop = np.uint64(64 - BUCKET_BITS)
     inside = np.uint64(BUCKET_BITS - PART_BITS)
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
             for _, numbers, _, digests in by_language(batch):
-                found.append(digests[numbers[numbers > 0]])
-                pair = (numbers[:-1] > 0) & (numbers[1:] > 0)
-                found.append(pair_buckets(digests[numbers[:-1][pair]], digests[numbers[1:][pair]]))
-            if found:
-                bucket, times = np.unique(np.concatenate(found) >> drop, return_counts=True)
+                if not numbers.any():
+                    continue
+                found = np.concatenate([digest[inside] >> drop for _, inside, digest in beginnings(numbers, digests, length)])
+                bucket, times = np.unique(found, return_counts=True)
                 starts = np.flatnonzero(np.diff(bucket >> inside, prepend=np.uint64(2**PART_BITS)))
                 # Steps between sorted buckets are small numbers, and byte planes of small numbers are compressed well.
                 planes = [np.diff(b, prepend=b[:1] >> inside << inside).view(np.uint8).reshape(-1, 8).T.tobytes() for b in np.split(bucket, starts[1:])]
@@ -116,19 +121,11 @@ def windows(documents: DataFrame, marked: np.ndarray, length: int) -> DataFrame:
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for language, numbers, words, digests in by_language(batch):
-                padded = np.concatenate([numbers, np.zeros(length, np.int64)])
-                start = np.flatnonzero(numbers)
-                if not len(start):
-                    continue
-                going = frequent(digests)[numbers[start]]
-                window = [np.where(going, numbers[start], 0)]
-                code = window[0]
-                for i in range(1, length):
-                    last, following = padded[start + i - 1], padded[start + i]
-                    going = going & (following > 0)
-                    going[going] = frequent(pair_buckets(digests[last[going]], digests[following[going]]))
-                    window.append(np.where(going, following, 0))
-                    code = np.unique(code, return_inverse=True)[1] * len(words) + window[i]
+                window, going, code = [], True, 0
+                for word, inside, digest in beginnings(numbers, digests, length):
+                    going = going & inside & frequent(digest)
+                    window.append(np.where(going, word, 0))
+                    code = np.unique(code, return_inverse=True)[1] * len(words) + window[-1]
                 _, first, times = np.unique(code, return_index=True, return_counts=True)
                 texts = np.array(["", *(w.decode("utf-8", "replace") for w in words[1:])], object)
                 yield pd.DataFrame({"lang": language, **{c: texts[w[first]] for c, w in zip(columns, window, strict=True)}, "n": times})
@@ -140,7 +137,7 @@ def phrase_counts(documents: DataFrame, length: int, least: int) -> DataFrame:
     """lang, words and f, the occurrences, of each phrase of up to `length` words that occurs at least `least` times; and
     all words of a language beside an empty list."""
     columns = [f"w{i + 1}" for i in range(length)]
-    summed = windows(documents, frequent_buckets(documents, least), length).rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("open"))
+    summed = windows(documents, frequent_buckets(documents, length, least), length).rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("open"))
     words = F.array_compact(F.array(*columns))
     # A row whose last word is padding repeats the count of a shorter phrase or stands for infrequent words.
     whole = (F.col("open") == 2**length - 1) | ((F.col("f") >= least) & (F.get(words, F.size(words) - 1) != ""))
