@@ -137,7 +137,8 @@ def phrase_counts(documents: DataFrame, length: int, least: int) -> DataFrame:
     """lang, words and f, the occurrences, of each phrase of up to `length` words that occurs at least `least` times; and
     all words of a language beside an empty list."""
     columns = [f"w{i + 1}" for i in range(length)]
-    summed = windows(documents, frequent_buckets(documents, length, least), length).rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("open"))
+    counted = windows(documents, frequent_buckets(documents, length, least), length).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    summed = counted.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("open"))
     words = F.array_compact(F.array(*columns))
     # A row whose last word is padding repeats the count of a shorter phrase or stands for infrequent words.
     whole = (F.col("open") == 2**length - 1) | ((F.col("f") >= least) & (F.get(words, F.size(words) - 1) != ""))
