@@ -23,6 +23,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,14 +87,16 @@ def frequent_buckets(documents: DataFrame, length: int, least: int) -> np.ndarra
                 bucket, times = np.unique(found, return_counts=True)
                 starts = np.flatnonzero(np.diff(bucket >> inside, prepend=np.uint64(2**PART_BITS)))
                 # Steps between sorted buckets are small numbers, and byte planes of small numbers are compressed well.
-                planes = [np.diff(b, prepend=b[:1] >> inside << inside).view(np.uint8).reshape(-1, 8).T.tobytes() for b in np.split(bucket, starts[1:])]
-                times = [t.astype(np.uint8).tobytes() for t in np.split(np.minimum(times, least), starts[1:])]
+                pack = zstandard.ZstdCompressor(1).compress
+                planes = [pack(np.diff(b, prepend=b[:1] >> inside << inside).view(np.uint8).reshape(-1, 8).T.tobytes()) for b in np.split(bucket, starts[1:])]
+                times = [pack(t.astype(np.uint8).tobytes()) for t in np.split(np.minimum(times, least), starts[1:])]
                 yield pd.DataFrame({"part": (bucket[starts] >> inside).astype(np.int64), "steps": planes, "times": times})
 
     def mark(group: pd.DataFrame) -> pd.DataFrame:
-        steps = [np.frombuffer(s, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for s in group["steps"]]
+        unpack = zstandard.ZstdDecompressor().decompress
+        steps = [np.frombuffer(unpack(s), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for s in group["steps"]]
         bucket = np.concatenate([np.cumsum(s) for s in steps])
-        times = np.concatenate([np.frombuffer(t, np.uint8) for t in group["times"]])
+        times = np.concatenate([np.frombuffer(unpack(t), np.uint8) for t in group["times"]])
         order = np.argsort(bucket)
         bucket, times = bucket[order], times[order].astype(np.int64)
         starts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(2**BUCKET_BITS)))
@@ -134,15 +137,15 @@ def windows(documents: DataFrame, marked: np.ndarray, length: int) -> DataFrame:
 
 
 def phrase_counts(documents: DataFrame, length: int, least: int) -> DataFrame:
-    """lang, words and f, the occurrences, of each phrase of up to `length` words that occurs at least `least` times; and
-    all words of a language beside an empty list."""
+    """lang, phrase, its number of words and its occurrences f, for each phrase of up to `length` words that occurs at least
+    `least` times; and all words of a language as the occurrences of an empty phrase."""
     columns = [f"w{i + 1}" for i in range(length)]
     counted = windows(documents, frequent_buckets(documents, length, least), length).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
     summed = counted.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("open"))
     words = F.array_compact(F.array(*columns))
     # A row whose last word is padding repeats the count of a shorter phrase or stands for infrequent words.
     whole = (F.col("open") == 2**length - 1) | ((F.col("f") >= least) & (F.get(words, F.size(words) - 1) != ""))
-    return summed.where(F.col("open") < 2 ** (length + 1) - 1).where(whole).select("lang", words.alias("words"), "f")
+    return summed.where(F.col("open") < 2 ** (length + 1) - 1).where(whole).select("lang", F.array_join(words, " ").alias("phrase"), F.size(words).alias("size"), "f")
 
 
 def collocations(documents: DataFrame, length: int = 3, least: int = 10, top: int = 2000, absorbed_percent: int = 50) -> DataFrame:
@@ -153,22 +156,23 @@ def collocations(documents: DataFrame, length: int = 3, least: int = 10, top: in
     """
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     phrases = stored(phrase_counts(texts, length, least))
-    part = lambda side: phrases.select("lang", F.col("words").alias(f"{side}_words"), F.col("f").alias(side))
-    long = phrases.where(F.size("words") > 1).select("lang", "words", F.col("f").alias("a"))
+    part = lambda side: phrases.select("lang", F.col("phrase").alias(f"{side}_part"), F.col("f").alias(side))
+    long = phrases.where("size > 1").select("lang", F.split("phrase", " ").alias("words"), "size", F.col("f").alias("a"))
+    between = lambda start, size: F.array_join(F.slice("words", start, size), " ")
 
-    cuts = long.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
-    cuts = cuts.withColumn("l_words", F.slice("words", F.lit(1), F.col("k"))).withColumn("r_words", F.slice("words", F.col("k") + 1, F.size("words") - F.col("k")))
-    halves = cuts.join(part("l"), ["lang", "l_words"]).join(part("r"), ["lang", "r_words"])
+    cuts = long.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
+    cuts = cuts.select("lang", "a", "k", between(F.lit(1), F.col("k")).alias("l_part"), between(F.col("k") + 1, F.col("size") - F.col("k")).alias("r_part"))
+    halves = cuts.join(part("l"), ["lang", "l_part"]).join(part("r"), ["lang", "r_part"])
     exact = lambda c: F.col(c).cast("decimal(14,0)")
     scored = halves.withColumn("above", exact("a") * exact("a") * F.lit(1_000_000).cast("decimal(7,0)")).withColumn("below", exact("l") * exact("r"))
-    lowest = scored.groupBy("lang", "words", "a").agg(F.min(F.struct(F.expr("above div below").alias("score"), "k", "l", "r")).alias("cut"))
+    lowest = scored.select("lang", F.concat_ws(" ", "l_part", "r_part").alias("phrase"), F.struct(F.expr("above div below").alias("score"), "k", "a", "l", "r").alias("cut"))
 
-    inner = F.flatten(F.transform(F.sequence(F.lit(2), F.size("words") - 1), lambda n: F.transform(F.sequence(F.lit(1), F.size("words") - n + 1), lambda at: F.slice("words", at, n))))
-    absorbing = long.where(F.size("words") > 2).select("lang", F.explode(inner).alias("words"), F.col("a").alias("longer")).groupBy("lang", "words").agg(F.max("longer").alias("longer"))
-    kept = lowest.join(absorbing, ["lang", "words"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("a")))
+    inner = F.flatten(F.transform(F.sequence(F.lit(2), F.col("size") - 1), lambda n: F.transform(F.sequence(F.lit(1), F.col("size") - n + 1), lambda at: between(at, n))))
+    absorbing = long.where("size > 2").select("lang", F.explode(inner).alias("phrase"), F.col("a").alias("longer"))
+    judged = lowest.unionByName(absorbing, allowMissingColumns=True).groupBy("lang", "phrase").agg(F.min("cut").alias("cut"), F.max("longer").alias("longer"))
+    kept = judged.where(F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("cut.a"))).select("lang", "phrase", "cut.*")
 
-    totals = phrases.where(F.size("words") == 0).select("lang", F.col("f").alias("n"))
-    named = kept.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
+    totals = phrases.where("size = 0").select("lang", F.col("f").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
-    best = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
