@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ from marginledger.llm.set_sketch import ODD, mixed
 from marginledger.llm.storage import stored
 
 #: Counted buckets, the marks in the map (the leading bits of a bucket), and the parts of the map that tasks make.
-BUCKET_BITS, MAP_BITS, PART_BITS = 36, 27, 10
+BUCKET_BITS, MAP_BITS, PART_BITS = 32, 27, 10
 #: Characters of text that are counted at once, to bound memory.
 CHUNK = 8_000_000
 BREAK = b"\xff"  # occurs in no UTF-8 text
@@ -66,11 +66,11 @@ def beginnings(numbers: np.ndarray, digests: np.ndarray, length: int) -> Iterato
         yield word, inside, digest
 
 
-def by_language(batch: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, list[bytes], np.ndarray]]:
-    chunk = batch["text"].str.len().cumsum() // CHUNK
-    for (language, _), texts in batch.groupby(["lang", chunk])["text"]:
-        numbers, words = numbered_words(texts)
-        yield language, numbers, words, buckets(language, words)
+def by_language(batch: pd.DataFrame) -> Iterator[Iterator[tuple[str, np.ndarray, list[bytes], np.ndarray]]]:
+    """For each chunk of the batch: the numbered words of its texts and their digests, for one language after the other."""
+    for _, chunk in batch.groupby(batch["text"].str.len().cumsum() // CHUNK):
+        numbered = ((language, *numbered_words(texts)) for language, texts in chunk.groupby("lang")["text"])
+        yield ((language, numbers, words, buckets(language, words)) for language, numbers, words in numbered)
 
 
 def frequent_buckets(documents: DataFrame, length: int, least: int) -> np.ndarray:
@@ -80,11 +80,11 @@ def frequent_buckets(documents: DataFrame, length: int, least: int) -> np.ndarra
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, numbers, _, digests in by_language(batch):
-                if not numbers.any():
+            for chunk in by_language(batch):
+                found = [digest[inside] >> drop for _, numbers, _, digests in chunk for _, inside, digest in beginnings(numbers, digests, length)]
+                bucket, times = np.unique(np.concatenate(found), return_counts=True)
+                if not len(bucket):
                     continue
-                found = np.concatenate([digest[inside] >> drop for _, inside, digest in beginnings(numbers, digests, length)])
-                bucket, times = np.unique(found, return_counts=True)
                 starts = np.flatnonzero(np.diff(bucket >> inside, prepend=np.uint64(2**PART_BITS)))
                 # Steps between sorted buckets are small numbers, and byte planes of small numbers are compressed well.
                 pack = zstandard.ZstdCompressor(1).compress
@@ -113,7 +113,7 @@ def frequent_buckets(documents: DataFrame, length: int, least: int) -> np.ndarra
 
 
 def windows(documents: DataFrame, marked: np.ndarray, length: int) -> DataFrame:
-    """lang, the words of a window (w1, w2, ...; empty where padded) and how often it occurs in some of the texts."""
+    """lang, the words of a window (w1, w2, ...; empty where padded) and how often it occurs."""
     columns = [f"w{i + 1}" for i in range(length)]
     shared = documents.sparkSession.sparkContext.broadcast(marked)
 
@@ -123,7 +123,7 @@ def windows(documents: DataFrame, marked: np.ndarray, length: int) -> DataFrame:
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for language, numbers, words, digests in by_language(batch):
+            for language, numbers, words, digests in chain.from_iterable(by_language(batch)):
                 window, going, code = [], True, 0
                 for word, inside, digest in beginnings(numbers, digests, length):
                     going = going & inside & frequent(digest)
@@ -133,14 +133,20 @@ def windows(documents: DataFrame, marked: np.ndarray, length: int) -> DataFrame:
                 texts = np.array(["", *(w.decode("utf-8", "replace") for w in words[1:])], object)
                 yield pd.DataFrame({"lang": language, **{c: texts[w[first]] for c, w in zip(columns, window, strict=True)}, "n": times})
 
-    return documents.mapInPandas(tally, f"lang string, {', '.join(f'{c} string' for c in columns)}, n long")
+    tallied = documents.mapInPandas(tally, f"lang string, {', '.join(f'{c} string' for c in columns)}, n long")
+    # Equal windows meet as one short text, which takes less room in the shuffle than a column for each word.
+    text = F.concat("lang", F.lit("\n"), F.rtrim(F.concat_ws(" ", *columns)))
+    counted = tallied.groupBy(text.alias("window")).agg(F.sum("n").alias("n"))
+    own = F.substring_index("window", "\n", -1)
+    language = F.left("window", F.length("window") - F.length(own) - 1)
+    return counted.select(language.alias("lang"), *[F.coalesce(F.get(F.split(own, " "), F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(columns)], "n")
 
 
 def phrase_counts(documents: DataFrame, length: int, least: int) -> DataFrame:
     """lang, phrase, its number of words and its occurrences f, for each phrase of up to `length` words that occurs at least
     `least` times; and all words of a language as the occurrences of an empty phrase."""
     columns = [f"w{i + 1}" for i in range(length)]
-    counted = windows(documents, frequent_buckets(documents, length, least), length).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    counted = windows(documents, frequent_buckets(documents, length, least), length)
     summed = counted.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("open"))
     words = F.array_compact(F.array(*columns))
     # A row whose last word is padding repeats the count of a shorter phrase or stands for infrequent words.
