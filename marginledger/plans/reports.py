@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginledger.functions import periods
-from marginledger.operators import charts, conform, diagnostics, identity, ledger, lookups, metrics, revenue, similarity, versions
+from marginledger.operators import as_of, charts, conform, diagnostics, headcount, identity, ledger, lookups, metrics, revenue, similarity, versions
 from marginledger.plans import jobs
 from marginledger.plans.pipeline import LedgerPipeline
 from marginledger.sources.tables import SourceTables
@@ -59,6 +59,12 @@ def daily_ledger_for_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.ordered_ledger(p.daily)
 
 
+def as_of_daily_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily cost, revenue, hours and margin under the branch and employer that held the contract on the day of work."""
+    p = pipeline(spark, base_dir)
+    return as_of.as_of_daily_ledger(p.fact_lines, p.sources.contracten)
+
+
 # --- revenue and the weekly live ledger ---------------------------------------------------------------------
 def billed_by_person_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.billed_by_person_day(pipeline(spark, base_dir).revenue)
@@ -369,3 +375,10 @@ def restated_closed_months(spark: SparkSession, base_dir: str) -> DataFrame:
 def auto_worker_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     p = pipeline(spark, base_dir)
     return identity.auto_worker_matches(p.history, p.sources.personen)
+
+
+def headcount_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact worker and customer counts per segment, branch and period, with all subtotals; one id per known worker."""
+    p = pipeline(spark, base_dir)
+    matches = identity.auto_worker_matches(p.history, p.sources.personen)
+    return headcount.headcount_subtotals(headcount.with_one_id_per_worker(p.conformed, matches))
