@@ -14,3 +14,12 @@ def spread_null_key(key: Column, *spread_by: Column, buckets: int = 1024) -> Col
     hash of ``spread_by``, so rows without a key neither join nor form one hot partition in a shuffle join."""
     bucket = F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("string")
     return F.coalesce(key, F.concat(F.lit(_NULL_PREFIX), bucket))
+
+
+def rows_digest(*columns: str | Column) -> Column:
+    """An aggregate that tells groups of rows apart: the sum of the rows' hashes, so order doesn't matter but repeats count.
+
+    A hash passes over NULLs; the flags beside the values keep ('a', NULL) and (NULL, 'a') apart.
+    """
+    values = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return F.sum(F.xxhash64(*values, *[v.isNull() for v in values]).cast("decimal(20,0)")).cast("decimal(38,0)")
