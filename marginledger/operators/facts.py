@@ -96,8 +96,8 @@ def paid_hours_by_validity(arbeidstijd: DataFrame, arbeidstijdtypes: DataFrame)
     )
 
 
-def hour_lines(paid_hours: DataFrame) -> DataFrame:
-    return paid_hours.select("contractreferentieid", "datum", *_tagged({"verloonde_uren": F.col("uren")}))
+def hour_lines(paid_hours: DataFrame, *kept: str) -> DataFrame:
+    return paid_hours.select("contractreferentieid", "datum", *kept, *_tagged({"verloonde_uren": F.col("uren")}))
 
 
 def payroll_fact_lines(loonregels: DataFrame, facturen: DataFrame, arbeidstijd: DataFrame,

@@ -15,27 +15,28 @@ from marginledger.functions.keys import spread_null_key
 from marginledger.functions.numeric import money, ratio
 from marginledger.schemas import COST_PARTS, LIVE_COLUMNS, LIVE_KEY
 
-BILLED = 1
-TO_BILL = 2
+# What adds up over the lines of a worker-day, and the customers of which the greatest id is taken.
+REVENUE_SUMS = ("billed_lines", "billed", "to_bill_lines", "to_bill")
+REVENUE_CUSTOMERS = ("billed_klant", "to_bill_klant")
+
+
+def revenue_lines(facturen: DataFrame, te_factureren: DataFrame) -> DataFrame:
+    """Billed and to-bill lines of a worker and day, each with its own columns; NULL worker or day never qualifies."""
+
+    def tagged(lines: DataFrame, kind: str, other: str) -> DataFrame:
+        dated = lines.where(F.col("persoonreferentieid").isNotNull() & F.col("prestatiedatum").isNotNull())
+        return dated.select(
+            "persoonreferentieid", F.col("prestatiedatum").alias("datum"), F.lit(1).alias(f"{kind}_lines"), F.lit(0).alias(f"{other}_lines"),
+            F.col("bedrag").alias(kind), F.col("klantreferentieid").alias(f"{kind}_klant"),
+        )
+
+    return tagged(facturen, "billed", "to_bill").unionByName(tagged(te_factureren, "to_bill", "billed"), allowMissingColumns=True)
 
 
 def revenue_by_person_day(facturen: DataFrame, te_factureren: DataFrame) -> DataFrame:
-    """One row per (worker, day) with billed and/or to-bill lines; NULL worker or day never qualifies."""
-    cols = ["persoonreferentieid", "prestatiedatum", "klantreferentieid", "bedrag"]
-    lines = facturen.select(*cols, F.lit(BILLED).alias("_src")).unionByName(
-        te_factureren.select(*cols, F.lit(TO_BILL).alias("_src"))
-    )
-    lines = lines.where(F.col("persoonreferentieid").isNotNull() & F.col("prestatiedatum").isNotNull())
-    is_billed = F.col("_src") == BILLED
-    is_to_bill = F.col("_src") == TO_BILL
-    return lines.groupBy("persoonreferentieid", F.col("prestatiedatum").alias("datum")).agg(
-        F.count(F.when(is_billed, 1)).alias("billed_lines"),
-        F.sum(F.when(is_billed, F.col("bedrag"))).alias("billed"),
-        F.max(F.when(is_billed, F.col("klantreferentieid"))).alias("billed_klant"),
-        F.count(F.when(is_to_bill, 1)).alias("to_bill_lines"),
-        F.sum(F.when(is_to_bill, F.col("bedrag"))).alias("to_bill"),
-        F.max(F.when(is_to_bill, F.col("klantreferentieid"))).alias("to_bill_klant"),
-    )
+    """One row per (worker, day) with billed and/or to-bill lines."""
+    lines = revenue_lines(facturen, te_factureren).groupBy("persoonreferentieid", "datum")
+    return lines.agg(*[F.sum(c).alias(c) for c in REVENUE_SUMS], *[F.max(c).alias(c) for c in REVENUE_CUSTOMERS])
 
 
 def billed_by_person_day(revenue: DataFrame) -> DataFrame:

@@ -1,99 +1,54 @@
 """The daily cost ledger maintained incrementally from append-only streams of payroll, billed and hours lines.
 
-Plan: the three line streams are tagged (as in the batch ledger), joined stream-to-static with the current
-contract and person versions and the hour-type list, and summed per ledger key by a streaming aggregation in
-update mode. Spark's state store keeps the running totals per key, with exactly-once progress in the query's
-checkpoint; every micro-batch emits the *complete* totals of the keys it changed. The sink writes those rows
-into a folder named after the batch id (overwrite), so a replayed batch rewrites the same folder instead of
-adding twice. The ledger is the latest row per key over all batch folders; cost, margin and ratios are derived
-when it is read. Late lines (years back) simply update their day's key.
+What is kept are sums per contract and day (and per hour code, for hours). They meet the current contract and person versions
+and the hour types only when the ledger is read, so a version that changes later moves all lines of its contract, as in a
+full rebuild.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from marginledger.operators import facts, ledger, versions
-from marginledger.schemas import DAILY_ATTRIBUTES, DAILY_MEASURES, RAW_SCHEMAS
-from marginledger.session import ensure_checkpoint_folder
+from marginledger.schemas import DAILY_MEASURES
 from marginledger.sources.tables import SourceTables
+from marginledger.streaming.running_totals import RunningTotals, state_folder, table_stream
 
+HOUR_KEY = ("code", "werknemerskengetal")
 
-def tagged_stream(loonregels: DataFrame, facturen: DataFrame, arbeidstijd: DataFrame,
-                  arbeidstijdtypes: DataFrame) -> DataFrame:
-    return facts.payroll_fact_lines(loonregels, facturen, arbeidstijd, arbeidstijdtypes)
 
+def contract_day_totals(spark: SparkSession, root: str) -> RunningTotals:
+    return RunningTotals(spark, root, ("contractreferentieid", "datum", *HOUR_KEY), tuple(DAILY_MEASURES))
 
-def daily_totals_stream(tagged: DataFrame, contracts: DataFrame, persons: DataFrame) -> DataFrame:
-    """Streaming totals per daily ledger key (stream-static joins, then a stateful sum)."""
-    enriched = ledger.attach_versions(tagged, contracts, persons)
-    return enriched.groupBy(*DAILY_ATTRIBUTES, "datum").agg(*[F.sum(m).alias(m) for m in DAILY_MEASURES])
 
+def tagged_lines(loonregels: DataFrame, facturen: DataFrame, arbeidstijd: DataFrame) -> DataFrame:
+    """Every line with the measure that it feeds. Hours keep their code, as it isn't known yet which of them will count."""
+    hours = arbeidstijd.select("*", F.col("aantal").alias("uren"))
+    coded = facts.hour_lines(hours, *HOUR_KEY)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [coded, facts.payroll_lines(loonregels), facts.billed_lines(facturen)])
 
-def start(spark: SparkSession, streams: dict[str, DataFrame], tables: SourceTables, table_path: str,
-          checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Start the maintenance query; ``streams`` holds streaming frames for loonregels, facturen, arbeidstijd."""
-    totals = daily_totals_stream(
-        tagged_stream(streams["loonregels"], streams["facturen"], streams["arbeidstijd"], tables.arbeidstijdtypes),
-        versions.contract_versions(tables.contracten),
-        versions.person_versions(tables.personen),
-    )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{table_path}/batch={batch_id}"
-        )
+def fact_lines(totals: DataFrame, arbeidstijdtypes: DataFrame) -> DataFrame:
+    """Contract days with the hours that the hour types make count now. Hours without a code never count."""
+    coded = totals.where("code IS NOT NULL").withColumnRenamed("verloonde_uren", "aantal")
+    others = totals.where("code IS NULL").withColumn("verloonde_uren", F.lit(0).cast("decimal(18,4)"))
+    return others.select(*facts.FACT_COLUMNS).unionByName(facts.hour_lines(facts.paid_hours_by_validity(coded, arbeidstijdtypes)))
 
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(
-        write_batch
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+def read_ledger(totals: RunningTotals, tables: SourceTables, exact: bool = False) -> DataFrame:
+    """The daily ledger over all lines taken in, under the versions as they are now."""
+    lines = fact_lines(totals.read(), tables.arbeidstijdtypes)
+    return ledger.daily_cost_ledger(lines, versions.contract_versions(tables.contracten), versions.person_versions(tables.personen), exact)
 
-def read_ledger(spark: SparkSession, table_path: str) -> DataFrame:
-    """The maintained daily ledger: the latest totals per key, with derived cost, margin and ratios."""
-    rows = spark.read.parquet(table_path)
-    latest = rows.groupBy(*DAILY_ATTRIBUTES, "datum").agg(
-        F.max_by(F.struct(*DAILY_MEASURES), F.col("_batch")).alias("_t")
-    ).select(*DAILY_ATTRIBUTES, "datum", *[F.col(f"_t.{m}").alias(m) for m in DAILY_MEASURES])
-    return ledger.finish_daily(latest)
 
-
-def state_folder(spark: SparkSession, name: str, base_dir: str) -> str:
-    """Where a stream over ``base_dir`` keeps its progress and tables: the same folder at every start."""
-    key = uuid.uuid5(uuid.NAMESPACE_URL, base_dir.rstrip("/")).hex[:12]
-    return f"{ensure_checkpoint_folder(spark)}/marginledger-streams/{name}-{key}"
-
-
-def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over a raw table: its folder of parquet parts, or a single ``<name>.parquet`` file in
-    ``base_dir`` (picked out of the folder by a file-name filter)."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isFile():
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
-    return reader.parquet(path)
-
-
-def line_streams(spark: SparkSession, base_dir: str, names: list[str], max_files: int | None = None
-                 ) -> dict[str, DataFrame]:
-    """File streams over the given raw tables."""
-    return {name: table_stream(spark, base_dir, name, max_files) for name in names}
+def line_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tagged_lines(*[table_stream(spark, base_dir, name) for name in ("loonregels", "facturen", "arbeidstijd")])
 
 
 def streaming_daily_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Take in the lines that arrived since the last call; return the maintained ledger."""
-    root = state_folder(spark, "daily", base_dir)
-    tables = SourceTables(spark, base_dir)
-    q = start(spark, line_streams(spark, base_dir, ["loonregels", "facturen", "arbeidstijd"]), tables,
-              f"{root}/table", f"{root}/checkpoint")
-    q.awaitTermination()
-    return read_ledger(spark, f"{root}/table")
+    totals = contract_day_totals(spark, state_folder(spark, "contract-days", base_dir))
+    return read_ledger(totals.take_in(line_streams(spark, base_dir)), SourceTables(spark, base_dir))

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginledger.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from marginledger.sources import history_csv
-from marginledger.streaming.daily_ledger_stream import state_folder, table_stream
+from marginledger.streaming.running_totals import state_folder, table_stream
 
 FILES_SCHEMA = T.StructType([T.StructField("bestand", T.StringType()), T.StructField("_batch", T.LongType())])
 

@@ -1,89 +1,33 @@
 """The weekly live ledger kept current from append-only streams of payroll, hours, billed and to-bill lines.
 
-Two streaming aggregations keep exact running totals in Spark's state store:
-
-* daily ledger totals per daily key (payroll, billed and hours lines, joined stream-to-static with the current
-  contract and person versions) - see :mod:`marginledger.streaming.daily_ledger_stream`;
-* revenue per (worker, day): billed and to-bill sums and the greatest customer id of each.
-
-Each micro-batch emits the complete totals of the keys it changed into a folder named after the batch id, so a
-replayed batch rewrites its own folder (no double counting after a restart). A worker-day's customer and revenue
-can change when later lines arrive; the weekly ledger is therefore re-derived from the two maintained aggregate
-tables (already reduced to one row per key, not raw lines) and published as a new version through the
-:class:`~marginledger.plans.jobs.LedgerStore`, whose run log makes a version visible only once it is complete:
-readers see the previous ledger or the new one, never a half-applied batch.
+Two tables of running totals are kept: sums per contract and day, and revenue per worker and day. A worker-day's customer and
+revenue can change when later lines arrive; the weekly ledger is therefore derived anew from these totals, not from raw lines,
+and published as a new version through the :class:`~marginledger.plans.jobs.LedgerStore`: readers see the previous ledger or
+the new one, never a half-applied batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from marginledger.operators import revenue
-from marginledger.plans.jobs import LedgerStore, default_store
+from marginledger.plans.jobs import default_store
 from marginledger.schemas import LIVE_COLUMNS
 from marginledger.sources.tables import SourceTables
 from marginledger.streaming import daily_ledger_stream
+from marginledger.streaming.running_totals import RunningTotals, state_folder, table_stream
 
-REVENUE_KEY = ["persoonreferentieid", "datum"]
-REVENUE_VALUES = ["billed_lines", "billed", "billed_klant", "to_bill_lines", "to_bill", "to_bill_klant"]
-
-
-def start_revenue(spark: SparkSession, facturen: DataFrame, te_factureren: DataFrame, table_path: str,
-                  checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    totals = revenue.revenue_by_person_day(facturen, te_factureren)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{table_path}/batch={batch_id}"
-        )
-
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(
-        write_batch
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_revenue(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = spark.read.parquet(table_path)
-    return rows.groupBy(*REVENUE_KEY).agg(
-        F.max_by(F.struct(*REVENUE_VALUES), F.col("_batch")).alias("_t")
-    ).select(*REVENUE_KEY, *[F.col(f"_t.{c}").alias(c) for c in REVENUE_VALUES])
-
-
-def read_daily_exact(spark: SparkSession, table_path: str) -> DataFrame:
-    from marginledger.operators import ledger
-    from marginledger.schemas import DAILY_ATTRIBUTES, DAILY_MEASURES
-
-    rows = spark.read.parquet(table_path)
-    latest = rows.groupBy(*DAILY_ATTRIBUTES, "datum").agg(
-        F.max_by(F.struct(*DAILY_MEASURES), F.col("_batch")).alias("_t")
-    ).select(*DAILY_ATTRIBUTES, "datum", *[F.col(f"_t.{m}").alias(m) for m in DAILY_MEASURES])
-    return ledger.finish_daily(latest, exact=True)
-
-
-def publish_weekly(spark: SparkSession, root: str, tables: SourceTables, store: LedgerStore) -> DataFrame:
-    """Derive the weekly ledger from the maintained aggregates and publish it as the new stored version."""
-
-    def weekly() -> DataFrame:
-        daily, billed = read_daily_exact(spark, f"{root}/daily"), read_revenue(spark, f"{root}/revenue")
-        return revenue.weekly_live_ledger(daily, billed, tables.klant)
 
-    return store.replace("live", weekly, columns=LIVE_COLUMNS)
+def worker_day_revenue(spark: SparkSession, base_dir: str, root: str) -> RunningTotals:
+    """Revenue per worker and day, with the billed and to-bill lines that have arrived taken in."""
+    totals = RunningTotals(spark, root, ("persoonreferentieid", "datum"), revenue.REVENUE_SUMS, revenue.REVENUE_CUSTOMERS)
+    return totals.take_in(revenue.revenue_lines(*[table_stream(spark, base_dir, name) for name in ("facturen", "te_factureren")]))
 
 
 def streaming_weekly_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Take in the lines that arrived since the last call, publish the stored live ledger anew, and return it."""
-    root = daily_ledger_stream.state_folder(spark, "weekly", base_dir)
-    tables = SourceTables(spark, base_dir)
-    streams = daily_ledger_stream.line_streams(
-        spark, base_dir, ["loonregels", "facturen", "arbeidstijd", "te_factureren"]
-    )
-    daily = daily_ledger_stream.start(spark, streams, tables, f"{root}/daily", f"{root}/checkpoint-daily")
-    rev = start_revenue(spark, streams["facturen"], streams["te_factureren"], f"{root}/revenue",
-                        f"{root}/checkpoint-revenue")
-    daily.awaitTermination()
-    rev.awaitTermination()
-    return publish_weekly(spark, root, tables, default_store(spark, base_dir))
+    root, tables = state_folder(spark, "weekly-totals", base_dir), SourceTables(spark, base_dir)
+    days = daily_ledger_stream.contract_day_totals(spark, f"{root}/contract-days").take_in(daily_ledger_stream.line_streams(spark, base_dir))
+    billed = worker_day_revenue(spark, base_dir, f"{root}/revenue")
+    build = lambda: revenue.weekly_live_ledger(daily_ledger_stream.read_ledger(days, tables, exact=True), billed.read(), tables.klant)
+    return default_store(spark, base_dir).replace("live", build, columns=LIVE_COLUMNS)
