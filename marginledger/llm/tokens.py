@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-#: Words whose ids are kept; a worker starts anew when it has met more.
-CACHED_WORDS = 300_000
+#: Words of a generation. A worker remembers the present generation and the one before it.
+CACHED_WORDS = 200_000
 
 
 class WordIds:
-    """Ids of words as little-endian unsigned 32-bit bytes, each word encoded once as long as it is remembered."""
+    """Ids of words as little-endian unsigned 32-bit bytes. A word is encoded once as long as it is remembered, and words that
+    keep coming up are never forgotten."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.encode, self.known = encode, {}
+        self.encode, self.known, self.before = encode, {}, {}
 
     def learn(self, distinct: set[str]) -> None:
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(distinct)
+        missing = distinct - self.known.keys()
+        if len(self.known) + len(missing) > CACHED_WORDS:
+            self.known, self.before, missing = {}, self.known, distinct
+        self.known.update((w, self.before[w]) for w in missing if w in self.before)
+        new = [w for w in missing if w not in self.known]
         if new:
             self.known.update(zip(new, self.encode(new), strict=True))
 

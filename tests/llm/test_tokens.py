@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from marginledger.llm import bpe, packing
+from marginledger.llm import bpe, packing, tokens
 
 SIGNS = [" ", " ", "\n", "\t", "a", "b", "'s", "'S", "1", "é", "!", " ", "the", "The", "́", "\x85", "\x1c", "ΑΣ", "<|endoftext|>", "<|ENDOFTEXT|>", "🙂", "日本"]
 TEXTS = [None, "", " ", "  ", "a" * 3000, "ab" * 100 + " " * 40 + "x", "﻿a\x00b", "Don't we'll  I'M\r\n\r\n x", *("".join(random.Random(i).choices(SIGNS, k=i % 40)) for i in range(800))]
@@ -70,3 +70,14 @@ def test_each_length_goes_where_the_sum_of_squares_stays_least():
         assert (s in level) == bool(choices)
         level[s] = at + length
         assert not choices or squares(level) == min(choices)
+
+
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 10)
+    asked = []
+    ids = tokens.WordIds(lambda words: asked.extend(words) or [w.encode() for w in words])
+    for i in range(100):
+        assert ids.join(["the", f"rare{i}", "the"]) == f"therare{i}the".encode()
+        assert len(ids.known) <= 10
+    assert asked.count("the") == 1 and len(asked) == 101
+    assert ids.join([str(i) for i in range(30)]) == "".join(map(str, range(30))).encode()
