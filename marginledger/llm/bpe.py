@@ -217,6 +217,11 @@ class Vocabulary:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+#: Latin letters and perhaps a mark. The mark is a word of its own to the tokenizer.
+PLAIN_WORD = regex.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?")
+WORDS_TOGETHER = 1000
+
+
 class LowerCaseVocabulary:
     """A BPE file whose tokenizer lower-cases texts and drops white space, so that no token spans it.
 
@@ -228,7 +233,24 @@ class LowerCaseVocabulary:
         library = Tokenizer.from_file(path)
         library.no_truncation()
         library.no_padding()
-        self.parts = WordIds(lambda new: [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(new, add_special_tokens=False)])
+        self.encode_batch = lambda new: [np.array(e.ids, "<u4") for e in library.encode_batch_fast(new, add_special_tokens=False)]
+        tokens, end = library.get_vocab(), library.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for token, i in tokens.items() if token.endswith(end)]] = True
+        self.parts = WordIds(self._encode_parts)
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Plain words are encoded many at a time and told apart by the tokens that end a word; other parts one by one."""
+        plain, others = [], []
+        for part in parts:
+            (plain if PLAIN_WORD.fullmatch(part) else others).append(part)
+        found = dict(zip(others, (ids.tobytes() for ids in self.encode_batch(others)), strict=True))
+        for words in (plain[i : i + WORDS_TOGETHER] for i in range(0, len(plain), WORDS_TOGETHER)):
+            ids = self.encode_batch([" ".join(words)])[0]
+            stops = 4 * np.flatnonzero(self.ends_word[ids]) + 4
+            stops, ids = stops[np.cumsum([1 if w[-1].isalpha() else 2 for w in words]) - 1].tolist(), ids.tobytes()
+            found.update((w, ids[a:b]) for w, a, b in zip(words, [0, *stops], stops, strict=False))
+        return [found[part] for part in parts]
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit bytes."""

@@ -81,3 +81,10 @@ def test_frequent_words_are_encoded_once(monkeypatch):
         assert len(ids.known) <= 10
     assert asked.count("the") == 1 and len(asked) == 101
     assert ids.join([str(i) for i in range(30)]) == "".join(map(str, range(30))).encode()
+
+
+def test_words_encoded_together_equal_single_ones():
+    words = ["Don", "naïve,", "ZÜRICH!", "straße", "a.", "x?!", "1,", "don't", "'s", "s", "İ,", "é", "", "日本,", "q" * 70 + ";", *(f"{a}{b}{m}" for a in ("über", "the", "ing") for b in ("s", "Ed", "ÿ") for m in ("", ",", "."))]
+    library = Tokenizer.from_file(file("word_bpe_49k.json"))
+    expected = [np.array(library.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+    assert bpe.lower_case_vocabulary(file("word_bpe_49k.json"))._encode_parts(words) == expected
