@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginledger.functions import periods
-from marginledger.operators import as_of, charts, conform, diagnostics, headcount, identity, ledger, lookups, metrics, revenue, similarity, versions
+from marginledger.operators import as_of, charts, comparisons, conform, customer_margin, diagnostics, headcount, identity, ledger, lookups, metrics, revenue, similarity, versions
 from marginledger.plans import jobs
 from marginledger.plans.pipeline import LedgerPipeline
 from marginledger.sources.tables import SourceTables
@@ -382,3 +382,28 @@ def headcount_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
     p = pipeline(spark, base_dir)
     matches = identity.auto_worker_matches(p.history, p.sources.personen)
     return headcount.headcount_subtotals(headcount.with_one_id_per_worker(p.conformed, matches))
+
+
+def true_customer_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue, cost, hours and margin per customer, each source line counted exactly once."""
+    p = pipeline(spark, base_dir)
+    return customer_margin.true_customer_margin(p.fact_lines, p.current_contracts, p.sources.facturen, p.sources.te_factureren)
+
+
+def changeover_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History against live figures per customer, for the months that both systems cover."""
+    p = pipeline(spark, base_dir)
+    return comparisons.changeover_reconciliation(conform.conformed_history(p.history, p.customer_map, p.category_map), p.live)
+
+
+#: The import under review: history files whose names start like this.
+REVIEWED_FILES = "margelijst_2025-06"
+
+
+def history_import_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conformed ledger row that the history files under review add or remove. Nothing is stored."""
+    now = pipeline(spark, base_dir)
+    others = now.sources.historiek_regels.where(~F.col("bestand").startswith(REVIEWED_FILES))
+    # Live rows don't depend on history, so both ledgers share them.
+    before = LedgerPipeline(now.sources.with_tables(historiek_regels=others), {"live": now.live})
+    return comparisons.changed_rows(before.conformed, now.conformed)
