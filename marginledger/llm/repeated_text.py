@@ -227,9 +227,9 @@ def texts_without_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select(row_key().alias("row_key"), "doc_id", "text")
     all_anchors = stored(texts.select("row_key", "text").mapInPandas(find, "row_key long, digest long, place long"))
     repeated = stored(all_anchors.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"))
-    likely = all_anchors.where(likely_among(repeated)("digest"))
+    likely = likely_among(all_anchors, "digest", repeated)
     places = stored(likely.join(repeated, "digest").groupBy("row_key").agg(F.collect_set("place").alias("places")))
-    suspects = stored(texts.where(likely_among(places.select("row_key"))("row_key")).join(places, "row_key"))
+    suspects = stored(likely_among(texts, "row_key", places.select("row_key")).join(places, "row_key"))
     columns = ["part", "shared", "sizes", "highs", "lows", "rest", "before", "counts", "ids", "places"]
     runs = suspects.select("row_key", "text", "places").mapInPandas(sort, "part int, shared binary, sizes binary, highs binary, lows binary, rest binary, before binary, counts array<int>, ids array<long>, places array<long>")
     spans = runs.groupBy("part").applyInPandas(spans_of_runs, "row_key long, first long, last long")

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,25 +32,21 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-#: Bits of the map that `likely_among` broadcasts: 16 MB, whatever the number of keys.
-MAP_BITS = 27
+#: Bits of the map that `likely_among` broadcasts: 16 MB at most, whatever the number of keys. A row of it holds 2^15 bits.
+MAP_BITS, ROW_BITS = 27, 15
 
 
-def likely_among(keys: DataFrame) -> Callable[[str], Column]:
-    """A test of 64-bit hashes that passes all of `keys` (one column) and few others, to leave rows out before a join.
+def likely_among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """`rows` whose 64-bit hash in `column` is in `keys` (one column) and few others, to send less to a join.
 
-    Each key marks a bit by its leading bits. Other keys pass where they share a marked bit: one in 130 for a million keys, and
+    Each key marks a bit by its leading bits. Other rows stay where they share a marked bit: one in 130 for a million keys, and
     nearly all once there are more keys than bits, which costs time but changes no result of the join that follows.
     """
-    place = F.shiftrightunsigned(F.col(keys.columns[0]), 64 - MAP_BITS)
-    parts = keys.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(2**15 - 1)).alias("bits"))
-    marks = np.zeros((2 ** (MAP_BITS - 15), 2**12), np.uint8)
-    for part, bits in parts.collect():
-        marks[part] = np.frombuffer(bits, np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(marks.ravel())
-
-    def test(values: pd.Series) -> pd.Series:
-        at = values.to_numpy().view(np.uint64) >> np.uint64(64 - MAP_BITS)
-        return pd.Series(shared.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0)
-
-    return F.pandas_udf(test, "boolean")
+    place = lambda hashed: F.shiftrightunsigned(hashed, 64 - MAP_BITS)
+    row, bit = (lambda at: F.shiftright(at, ROW_BITS)), (lambda at: at.bitwiseAND(2**ROW_BITS - 1))
+    marked = place(F.col(keys.columns[0]))
+    marks = keys.groupBy(row(marked).alias("_row")).agg(F.bitmap_construct_agg(bit(marked)).alias("_bits"))
+    at = place(F.col(column))
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(bit(at), 3) + 1).cast("int"), 1)), 16, 10).cast("int")
+    found = F.getbit(byte, at.bitwiseAND(7).cast("int")) == 1
+    return rows.join(F.broadcast(marks), (row(at) == F.col("_row")) & found, "left_semi")
