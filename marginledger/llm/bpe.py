@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -220,6 +221,8 @@ class Vocabulary:
 #: Latin letters and perhaps a mark. The mark is a word of its own to the tokenizer.
 PLAIN_WORD = regex.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?")
 WORDS_TOGETHER = 1000
+#: A mark between a letter or digit and a space. It is split off, so that a word is remembered once and not with each mark.
+CLOSING_MARK = re.compile(r"[.,;:!?](?<=[^\W_].)(?= )")
 
 
 class LowerCaseVocabulary:
@@ -255,7 +258,7 @@ class LowerCaseVocabulary:
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit bytes."""
         for block in blocks(texts):
-            split = [text.replace("\n", " ").split(" ") for text in block]
+            split = [CLOSING_MARK.sub(r" \g<0>", text.replace("\n", " ")).split(" ") for text in block]
             self.parts.learn(set().union(*split))
             yield from map(self.parts.join, split)
 
