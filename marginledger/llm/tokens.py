@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 #: Words of a generation. A worker remembers the present generation and the one before it.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 450_000
 
 
 class WordIds:
