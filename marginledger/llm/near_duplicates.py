@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marginledger.llm.components import components
 from marginledger.llm.set_sketch import BANDS, REGISTERS, ROWS, registers, shingles, similarity_estimates
-from marginledger.llm.storage import stored
+from marginledger.llm.storage import release_memory, stored
 
 #: Shingles and documents that a block of a bucket holds about.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 500
@@ -41,6 +41,7 @@ def sketches(documents: DataFrame, size: int) -> DataFrame:
         for texts in batches:
             rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), registers(s).tobytes()) for s in (shingles(t, size) for t in texts)]
             yield pd.DataFrame(rows, columns=["n_shingles", "digest", "registers"])
+            release_memory()
 
     found = F.pandas_udf(sketch, "n_shingles long, digest binary, registers binary")("text")
     return documents.select("doc_id", found.alias("s")).select("doc_id", "s.*")
@@ -109,6 +110,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
         sets = [shingles(t, size) for t in texts]
         label = linked(sets, np.array([registers(s) for s in sets]), percent)
         found = np.flatnonzero(label != np.arange(len(label)))
+        del sets, texts
+        release_memory()
         return pd.DataFrame({"a": ids[found], "b": ids[label[found]]})
 
     kind = documents.schema["doc_id"].dataType.simpleString()

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginledger.llm.set_sketch import mixed
-from marginledger.llm.storage import likely_among, row_key, stored
+from marginledger.llm.storage import likely_among, release_memory, row_key, stored
 
 LENGTH, PREFIX = 200, 100
 SPAN = LENGTH - PREFIX + 1
@@ -212,16 +212,20 @@ def texts_without_repeats(documents: DataFrame) -> DataFrame:
             found = [anchors(np.frombuffer(encoded(text), np.uint8)) for text in batch["text"]]
             digest, place, low, high = map(np.concatenate, zip(*found, strict=True)) if found else [np.empty(0, np.int64)] * 4
             yield pd.DataFrame({"row_key": batch["row_key"].repeat([len(f[0]) for f in found]).to_numpy(), "digest": digest, "place": place << 16 | low << 8 | high})
+            del found, digest, place, low, high
+            release_memory()
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame(sorted_runs([*map(encoded, batch["text"])], batch["row_key"].tolist(), batch["places"].tolist(), parts), columns=columns)
+            release_memory()
 
     def remove(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         rows = []
         for text, first, last in zip(map(encoded, texts), firsts, lasts, strict=True):
             kept, spans = cut(text, first, last)
             rows.append((kept, len(text) - len(kept), spans))
+        release_memory()
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
     texts = documents.select(row_key().alias("row_key"), "doc_id", "text")
@@ -232,7 +236,13 @@ def texts_without_repeats(documents: DataFrame) -> DataFrame:
     suspects = stored(likely_among(texts, "row_key", places.select("row_key")).join(places, "row_key"))
     columns = ["part", "shared", "sizes", "highs", "lows", "rest", "before", "counts", "ids", "places"]
     runs = suspects.select("row_key", "text", "places").mapInPandas(sort, "part int, shared binary, sizes binary, highs binary, lows binary, rest binary, before binary, counts array<int>, ids array<long>, places array<long>")
-    spans = runs.groupBy("part").applyInPandas(spans_of_runs, "row_key long, first long, last long")
+
+    def compare(runs: pd.DataFrame) -> pd.DataFrame:
+        spans = spans_of_runs(runs)
+        release_memory()
+        return spans
+
+    spans = runs.groupBy("part").applyInPandas(compare, "row_key long, first long, last long")
     by_document = spans.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     losing = suspects.select("row_key", "doc_id", "text").join(by_document, "row_key").dropDuplicates(["row_key"])
     changed = F.pandas_udf(remove, "kept binary, n_removed long, n_spans long")("text", "spans.first", "spans.last")

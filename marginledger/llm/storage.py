@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,15 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give memory that is free again back to the system. Spark keeps Python workers for later stages, and they would otherwise
+    hold on to the most that any task of theirs has needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def row_key() -> Column:
     """A 64-bit digest of doc_id and text, never null: only rows that are equal in both share it."""
     return F.xxhash64("doc_id", "text")

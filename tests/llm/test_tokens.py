@@ -88,3 +88,11 @@ def test_words_encoded_together_equal_single_ones():
     library = Tokenizer.from_file(file("word_bpe_49k.json"))
     expected = [np.array(library.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
     assert bpe.lower_case_vocabulary(file("word_bpe_49k.json"))._encode_parts(words) == expected
+
+
+def test_marks_split_off_words_change_no_ids():
+    # Made-up texts: marks in runs, after underscores, digits and accents, before line ends and at the end.
+    texts = ["One, two. Three!? four_, 5, ²; É: x", "a.\nb, c.", "end.", "don't, 's, ,, . H̱, 日本, é! ́", "a,  b ,c, ", None]
+    library = Tokenizer.from_file(file("word_bpe_49k.json"))
+    expected = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert [*bpe.lower_case_vocabulary(file("word_bpe_49k.json")).encode_all(texts)] == expected
