@@ -29,11 +29,12 @@ def _points(frame: DataFrame, grain: str, label: Column, values: dict[str, Colum
 
 def chart_points(conformed: DataFrame, live: DataFrame, external: DataFrame, periods: list[Period], top_n: int = 10, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
     """Points of the series, rolling totals, top lists and weekly hours; ``rank`` is set for top lists only."""
-    tagged = metrics.with_segments(conformed, rules)
-    by_period = tagged.withColumn("period", F.explode(names_of(periods)))
+    copied = lambda sums: metrics.with_segments(sums, rules).withColumn("period", F.explode(names_of(periods)))
+    by_period = copied(metrics.calendar_sums(conformed, "jaar", "maand"))
+    by_week = copied(metrics.calendar_sums(conformed.where("week IS NOT NULL"), "jaar", "maand", "week"))
     parts = []
     for grain, keys in GRAINS.items():
-        rows = by_period.where("week IS NOT NULL") if grain == "week" else by_period
+        rows = by_week if grain == "week" else by_period
         series = rows.groupBy("segment", "period", *keys).agg(*metrics.measure_aggregates())
         parts.append(_points(series, grain, LABELS[grain](*map(F.col, keys)), {m: F.col(m) for m in metrics.SERIES_METRICS}))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginledger.functions import periods
-from marginledger.operators import as_of, charts, comparisons, conform, customer_margin, diagnostics, headcount, identity, ledger, lookups, metrics, revenue, similarity, versions
+from marginledger.operators import as_of, charts, company_groups as companies, comparisons, conform, customer_margin, diagnostics, headcount, identity, ledger, lookups, metrics, revenue, similarity, versions
 from marginledger.plans import jobs
 from marginledger.plans.pipeline import LedgerPipeline
 from marginledger.sources.tables import SourceTables
@@ -390,6 +390,14 @@ def true_customer_margin(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_margin.true_customer_margin(p.fact_lines, p.current_contracts, p.sources.facturen, p.sources.te_factureren)
 
 
+def company_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All customer ids of both systems that denote one company, with its revenue and margin."""
+    p = pipeline(spark, base_dir)
+    customer_map = p.customer_map.checkpoint()
+    links = companies.customer_links(p.sources.klant, p.live, p.history, customer_map)
+    return companies.company_groups(links, p.with_stage(live=p.live, history=p.history, customer_map=customer_map).conformed)
+
+
 def changeover_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """History against live figures per customer, for the months that both systems cover."""
     p = pipeline(spark, base_dir)

@@ -10,7 +10,7 @@ from marginledger.plans import reports
 from marginledger.schemas import RAW_SCHEMAS
 from marginledger.sources.tables import SourceTables
 from marginledger.streaming import daily_ledger_stream as daily
-from marginledger.streaming import history_stream, running_totals, weekly_ledger_stream, worked_days_stream
+from marginledger.streaming import history_stream, month_close, running_totals, weekly_ledger_stream, worked_days_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.test_reports import DAY, HISTORY, LATELY, ROWS, write
@@ -77,3 +77,18 @@ def test_unbilled_days_and_spells_follow_late_lines(spark, tmp_path):
     assert unbilled() == [("p1", on(14), 16, on(29)), ("p1", on(20), 1, on(29))]
     assert spells() == [("p1", on(0), on(29), 4, 33)]
     assert unbilled() == [("p1", on(14), 16, on(29)), ("p1", on(20), 1, on(29))]
+
+
+def test_lines_after_the_close_are_corrections(spark, tmp_path):
+    folder = write(spark, tmp_path, {name: [] for name in RAW_SCHEMAS})
+    append = lambda name, rows: spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    bill = lambda day, amount: append("facturen", [("c1", "p1", "k1", day, amount and Decimal(amount))])
+    report = lambda: sorted(((r["maand"] and r["maand"].month, r["status"], r["regels"], r["totaal"]) for r in month_close.month_close_corrections(spark, folder).collect()), key=repr)
+    bill(dt.date(2025, 3, 3), 100), bill(None, 7), bill(dt.date(2099, 1, 1), 1)
+    assert report() == [(1, "open", 1, 1), (3, "open", 1, 100), (None, "open", 1, 7)]
+    # Still in time, and in one delivery with the day that closes the month.
+    bill(dt.date(2025, 3, 31), 5), bill(dt.date(2025, 5, 1), 1)
+    assert report() == [(1, "open", 1, 1), (3, "afgesloten", 2, 105), (5, "open", 1, 1), (None, "open", 1, 7)]
+    bill(dt.date(2025, 3, 4), -30), bill(dt.date(2025, 5, 2), None)
+    expected = [(1, "open", 1, 1), (3, "afgesloten", 2, 105), (3, "correctie", 1, -30), (5, "open", 2, 1), (None, "open", 1, 7)]
+    assert report() == expected and report() == expected
