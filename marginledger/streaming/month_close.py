@@ -1,8 +1,9 @@
 """Months that close while lines stream in, and corrections: lines that arrive after the close of their month.
 
-A month is closed once lines from more than `PATIENCE` days after its end have arrived in earlier batches; days in the future are
-taken for errors and close nothing. Each batch is split by that rule when it is written. The rule looks at earlier batches only, which no longer change, so a batch that is repeated
-after a restart is split in the same way and no correction is lost or reported twice.
+A month is closed once lines from more than `PATIENCE` days after its end have arrived in earlier batches; days in the future
+are taken for errors and close nothing. Each batch is split by that rule when it is written. The rule looks at earlier batches
+only, which no longer change, so a batch that is repeated after a restart is split in the same way and no correction is lost or
+reported twice.
 """
 
 from __future__ import annotations
