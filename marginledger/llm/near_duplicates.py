@@ -110,8 +110,6 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
         sets = [shingles(t, size) for t in texts]
         label = linked(sets, np.array([registers(s) for s in sets]), percent)
         found = np.flatnonzero(label != np.arange(len(label)))
-        del sets, texts
-        release_memory()
         return pd.DataFrame({"a": ids[found], "b": ids[label[found]]})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
