@@ -63,6 +63,27 @@ def test_quality_on_texts_not_learnt_from(spark, documents, sentences):
     assert all(0 <= scores[i] <= 1 for i, _ in ODD)
 
 
+def test_quality_learns_from_every_labelled_text(spark, documents):
+    """A third kind of text, rare among very many labelled ones, is still learnt."""
+    texts = ["calm words in a row", "LOUD WORDS IN A ROW", "12 34 56 78"]
+    kinds = [2 if i == 20500 else i % 2 for i in range(20501)]
+    labels = spark.createDataFrame([(i, int(k == 0)) for i, k in enumerate(kinds)], "doc_id long, quality int")
+    model = quality.fit_quality(documents([(i, texts[k]) for i, k in enumerate(kinds)]), labels)
+    features = np.array([quality.text_features(texts[k]) for k in kinds])
+    assert np.allclose(model.centre, features.mean(0), rtol=1e-9) and np.allclose(model.scale, features.std(0) + 1e-6, rtol=1e-6)
+
+
+def test_step_equals_newton_over_all_pairs():
+    draw = np.random.default_rng(3)
+    good, bad, weights = draw.normal(0.5, 1, (30, 3)), draw.normal(0, 1, (20, 3)), np.array([0.2, -0.1, 0.3])
+    single = lambda x: quality.Strengths(np.ones(len(x)), x @ weights, x, x[:, :, None] * x[:, None])
+    pairs = (good[:, None] - bad).reshape(-1, 3)
+    wrong = 1 / (1 + np.exp(pairs @ weights))
+    gradient = pairs.T @ wrong / len(pairs) - 1e-4 * weights
+    curve = (pairs * (wrong * (1 - wrong))[:, None]).T @ pairs / len(pairs) + 1e-4 * np.eye(3)
+    assert np.allclose(quality.bradley_terry_step(single(good), single(bad), weights), np.linalg.solve(curve, gradient))
+
+
 def test_quality_with_one_label_only(spark, documents):
     model = quality.fit_quality(documents([(1, "fine")]), spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
     assert quality.quality_scores(documents([(1, "fine"), (2, None)]), model).where(f"quality_score >= {quality.ACCEPT}").count() == 2
