@@ -69,6 +69,13 @@ def test_random_lines_match_csv_reader(spark, lines):
     _check(spark, {"r.csv": lines}, block_size=3)
 
 
+def test_quotes_are_scanned_once(spark):
+    """Single records, records over several lines and their numbers all start from the stored state of the quotes."""
+    df = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(TRICKY)], "bestand string, regelnr long, regel string")
+    plan = H.records(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in plan.upper()
+
+
 def test_typed_rows_and_quarantine_cover_every_line(spark):
     # Made-up history file: header, two data rows (one with 26 fields), a short row and a month 13 row.
     data = ",".join(["202405", "12701", "-1", "20001", "Bouw NV ", "1000001", "Peeters Jan", "A10", '"1,0"', "0"]
