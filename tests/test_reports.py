@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from marginledger.functions.numeric import ratio
-from marginledger.operators import lookups, metrics
+from marginledger.operators import ledger, lookups, metrics
 from marginledger.plans import jobs, reports
 from marginledger.schemas import RAW_SCHEMAS
 from marginledger.sources.external_hours import DuplicateWeekError
@@ -127,6 +127,13 @@ def test_reconciliation_and_restated_months(spark, folder):
     assert moved == [("12701", 320, 320), ("12702", 0, 80), ("12703", 80, 0), (None, 0, 0)]
 
 
+def test_restated_months_sum_lines_once(spark, folder, monkeypatch):
+    summed, original = [], ledger.sum_per_contract_day
+    monkeypatch.setattr(ledger, "sum_per_contract_day", lambda lines: summed.append(lines) or original(lines))
+    reports.restated_closed_months(spark, folder)
+    assert len(summed) == 1
+
+
 def test_searches(spark, folder, conformed):
     assert values(reports.auto_worker_matches(spark, folder), "historiek_persoonref", "persoonreferentieid", "kandidaten") == [("w9", "p1", 1)]
     assert values(lookups.customer_lookup(conformed, "bouw"), "klantreferentieid") == [("k1",)]
