@@ -29,20 +29,16 @@ def _points(frame: DataFrame, grain: str, label: Column, values: dict[str, Colum
 
 def chart_points(conformed: DataFrame, live: DataFrame, external: DataFrame, periods: list[Period], top_n: int = 10, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
     """Points of the series, rolling totals, top lists and weekly hours; ``rank`` is set for top lists only."""
-    copied = lambda sums: metrics.with_segments(sums, rules).withColumn("period", F.explode(names_of(periods)))
-    by_period = copied(metrics.calendar_sums(conformed, "jaar", "maand"))
-    by_week = copied(metrics.calendar_sums(conformed.where("week IS NOT NULL"), "jaar", "maand", "week"))
     parts = []
     for grain, keys in GRAINS.items():
-        rows = by_week if grain == "week" else by_period
-        series = rows.groupBy("segment", "period", *keys).agg(*metrics.measure_aggregates())
+        series = metrics.measures_by_cell(conformed.where("week IS NOT NULL") if grain == "week" else conformed, keys, periods, rules=rules)
         parts.append(_points(series, grain, LABELS[grain](*map(F.col, keys)), {m: F.col(m) for m in metrics.SERIES_METRICS}))
 
     rolled = metrics.rolling_twelve_month(conformed, rules).withColumn("period", F.explode(names_of(periods)))
     parts.append(_points(rolled, "month", F.col("lbl"), {f"{m}_ltm": F.col(f"{m}_ltm") for m in metrics.LTM_METRICS}))
 
-    names = by_period.groupBy("segment", "period", F.coalesce("klantnaam", F.lit(metrics.NO_CUSTOMER)).alias("name")).agg(
-        *metrics.measure_aggregates(["omzet", "marge", "uren", "medewerkers"]), F.sum("verloonde_uren").alias("paid"))
+    named = conformed.withColumn("name", F.coalesce("klantnaam", F.lit(metrics.NO_CUSTOMER)))
+    names = metrics.measures_by_cell(named, ["name"], periods, ["omzet", "marge", "uren", "medewerkers"], {"paid": F.col("verloonde_uren")}, rules)
     per_worker = F.round(F.try_divide("paid", "medewerkers"), 2)
     lists = {f"top_klanten_{m}": F.col(m) for m in ("omzet", "marge", "uren")} | {"uren_per_medewerker": per_worker}
     listed = _points(names.where("medewerkers > 0"), "klant", F.col("name"), lists).unionByName(

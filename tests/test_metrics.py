@@ -104,3 +104,18 @@ def test_customer_trend_ranks_names_and_lists_their_ids(spark):
     rows.append({"jaar": 2025, "maand": 1, "klantnaam": "big", "omzet_te_factureren": 99.0})
     out = {r["klantnaam"]: r for r in metrics.customer_ltm_trend(_ledger(spark, rows)).collect()}
     assert {n: (r["maand"], r["omzet_ltm"], r["rang"], r["klantreferenties"]) for n, r in out.items()} == {"a": (12, 24.0, 3, ["10", "9"]), None: (12, 60.0, 2, [])}
+
+
+def test_people_and_customers_count_once_in_every_segment_and_period(spark):
+    rows = [{"jaar": 2025, "maand": m, "vestigingseenheidreferentieid": b, "persoonreferentieid": "p", "klantreferentieid": k, "marge": 1.0}
+            for m in (1, 2) for b, k in (("12701", "1"), ("12702", "2"))]
+    rows.append({"jaar": 2025, "maand": 2, "vestigingseenheidreferentieid": "12703", "marge": 1.0})
+    months = [periods.months(202501, 202500 + last) for last in range(1, 13)]  # more than fit one number's bits
+    found = metrics.measures_by_cell(_ledger(spark, rows), ["jaar"], months, ["marge", "medewerkers", "klanten"])
+    # Ledger rows are reduced first; only totals are copied to segments and periods.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert all("Aggregate" in part for part in plan.split("Generate")[1:])
+    got = {(r["segment"], r["period"]): (r["jaar"], r["marge"], r["medewerkers"], r["klanten"]) for r in found.collect()}
+    assert got[("all", months[0].name)] == got[("core", months[0].name)] == (2025, 2.0, 1, 2)
+    assert got[("all", months[11].name)] == (2025, 5.0, 1, 2)
+    assert got[("separate", months[1].name)] == (2025, 1.0, 0, 0) and ("separate", months[0].name) not in got
