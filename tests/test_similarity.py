@@ -62,3 +62,10 @@ def test_short_lists_lose_no_pair(spark):
     h = spark.createDataFrame([("h1", "Bouw\u00a0Peeters")], "historiek_klantref string, historiek_klantnaam string")
     live = spark.createDataFrame([("1", "bouw  peters")], "klantreferentieid string, klantnaam string")
     assert blocked_customer_pairs(h, live).collect() == suggest_customer_pairs(h, live).collect() != []
+
+
+def test_pairs_are_scored_in_several_tasks(spark):
+    h = spark.createDataFrame(HIST, "historiek_klantref string, historiek_klantnaam string")
+    live = spark.createDataFrame(LIVE, "klantreferentieid string, klantnaam string")
+    for pairs in (suggest_customer_pairs(h, live), blocked_customer_pairs(h, live)):
+        assert pairs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
