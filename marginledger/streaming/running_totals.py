@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marginledger.functions.numeric import total
 from marginledger.plans.jobs import LedgerStore
 from marginledger.schemas import RAW_SCHEMAS
 from marginledger.session import ensure_checkpoint_folder
@@ -42,7 +43,7 @@ class RunningTotals:
         return LedgerStore(self.spark, self.root)
 
     def reduced(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*[F.sum(c).cast(SUM).alias(c) for c in self.sums], *[F.max(c).alias(c) for c in self.greatest])
+        return rows.groupBy(*self.keys).agg(*[total(rows, c).cast(SUM).alias(c) for c in self.sums], *[F.max(c).alias(c) for c in self.greatest])
 
     def start(self, lines: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Take in the lines that have arrived since the last start; all of them once, or on and on."""
