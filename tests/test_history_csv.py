@@ -6,6 +6,7 @@ import csv
 import io
 import re
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -106,3 +107,12 @@ def test_decimal_cells(spark):
     assert [r["d"] for r in got] == [849.81, None, 12.0, None, None, None, 1.0, -3.5, 1234.5]
     assert [r["i"] for r in got] == [849, None, 12, None, None, None, 1, -3, 1234]
     assert re.fullmatch(r"\d{6}", "202401")
+
+
+def test_cells_are_read_by_column():
+    # Made-up cells for the test: signs, spaces, separators, more digits than a double holds, white space and quotes at the edges.
+    cells = ["+5,", ",5", "1 234,5", "1.234,56", "9" * 400, "\u2003'x'\u2003", ' "" ', '"a"', ""]
+    rows = [["202501", *[c] * 24] for c in cells]
+    found = H.cell_values(pa.array(rows)).to_pylist()
+    assert [r["marge_number"] for r in found] == [5.0, 0.5, 1234.5, None, float("inf"), None, None, None, None]
+    assert [r["klantnaam_text"] for r in found] == ["+5,", ",5", "1 234,5", "1.234,56", "9" * 400, "'x'", None, "a", None]
