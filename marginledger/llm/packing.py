@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginledger.llm.bpe import lower_case_vocabulary
-from marginledger.llm.storage import stored
+from marginledger.llm.storage import release_memory, stored
 
 GROUP_SEQUENCES = 4096
 NEVER = np.iinfo(np.int64).max
@@ -69,6 +69,8 @@ def token_pieces(documents: DataFrame, path: str, capacity: int, end_id: int) ->
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            del batch, rows
+            release_memory()
 
     # As text, since pandas would turn whole numbers beside a null into floats.
     kind = documents.schema["doc_id"].dataType.simpleString()

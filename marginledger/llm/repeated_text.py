@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginledger.llm.set_sketch import mixed
@@ -193,17 +193,17 @@ def deduplicated(documents: DataFrame) -> DataFrame:
 
     Where a cut runs through a character, the rest of that character goes too. Texts may end up empty.
     """
-    changed = texts_without_repeats(documents).select(F.col("row_key").alias("_row_key"), _whole_characters(F.col("kept")).alias("_text"))
+    changed = texts_without_repeats(documents, as_text=True).select(F.col("row_key").alias("_row_key"), F.col("kept").alias("_text"))
     return documents.join(changed, row_key() == F.col("_row_key"), "left").withColumn("text", F.coalesce("_text", "text")).drop("_row_key", "_text")
 
 
-def _whole_characters(raw: Column) -> Column:
-    return F.pandas_udf(lambda texts: texts.map(lambda t: bytes(t).decode("utf-8", "ignore")), "string")(raw)
-
-
-def texts_without_repeats(documents: DataFrame) -> DataFrame:
+def texts_without_repeats(documents: DataFrame, as_text: bool = False) -> DataFrame:
     """row_key, doc_id, `kept` (the remaining bytes), n_removed and n_spans of those `documents` (doc_id, text) that lose
-    bytes; once for rows that are equal."""
+    bytes; once for rows that are equal.
+
+    With `as_text`, `kept` is a string of the whole characters among these bytes. It is decoded where the cuts are made: a second
+    Python function on top would need a second Python worker per task, and Spark keeps all workers, with what they hold.
+    """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     encoded = lambda text: (text or "").encode("utf-8", "replace")
 
@@ -224,7 +224,7 @@ def texts_without_repeats(documents: DataFrame) -> DataFrame:
         rows = []
         for text, first, last in zip(map(encoded, texts), firsts, lasts, strict=True):
             kept, spans = cut(text, first, last)
-            rows.append((kept, len(text) - len(kept), spans))
+            rows.append((kept.decode("utf-8", "ignore") if as_text else kept, len(text) - len(kept), spans))
         release_memory()
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
@@ -245,5 +245,5 @@ def texts_without_repeats(documents: DataFrame) -> DataFrame:
     spans = runs.groupBy("part").applyInPandas(compare, "row_key long, first long, last long")
     by_document = spans.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     losing = suspects.select("row_key", "doc_id", "text").join(by_document, "row_key").dropDuplicates(["row_key"])
-    changed = F.pandas_udf(remove, "kept binary, n_removed long, n_spans long")("text", "spans.first", "spans.last")
+    changed = F.pandas_udf(remove, f"kept {'string' if as_text else 'binary'}, n_removed long, n_spans long")("text", "spans.first", "spans.last")
     return losing.select("row_key", "doc_id", changed.alias("changed")).select("row_key", "doc_id", "changed.*")

@@ -166,3 +166,8 @@ def test_merging_runs_equals_sorting():
     found = [next(left[run]) for run, _ in order]
     assert found == sorted(s for r in runs for s in r)
     assert [n for _, n in order][1:] == [repeated_text.shared(a, b, 0) for a, b in zip(found, found[1:], strict=False)]
+
+
+def test_texts_are_cut_and_decoded_by_one_python_function(documents, sentences, capsys):
+    repeated_text.deduplicated(documents([(1, sentences(90)), (2, sentences(90))])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
