@@ -17,13 +17,14 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from marginledger.llm.tokens import WordIds
 
@@ -218,11 +219,12 @@ class Vocabulary:
         return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-#: Latin letters and perhaps a mark. The mark is a word of its own to the tokenizer.
-PLAIN_WORD = regex.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?")
-WORDS_TOGETHER = 1000
-#: A mark between a letter or digit and a space. It is split off, so that a word is remembered once and not with each mark.
-CLOSING_MARK = re.compile(r"[.,;:!?](?<=[^\W_].)(?= )")
+#: Latin letters. Such a word is one to the tokenizer too.
+PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+WORDS_TOGETHER = 200
+#: Marks between a letter or digit and a space or the end. They are split off, so that a word is remembered once and not with
+#: each run of marks. No special token holds any of them.
+CLOSING_MARKS = re.compile(r"[.,;:!?#*$%&](?<=[^\W_].)[.,;:!?#*$%&]*+(?![^ ])")
 
 
 class LowerCaseVocabulary:
@@ -236,7 +238,12 @@ class LowerCaseVocabulary:
         library = Tokenizer.from_file(path)
         library.no_truncation()
         library.no_padding()
-        self.encode_batch = lambda new: [np.array(e.ids, "<u4") for e in library.encode_batch_fast(new, add_special_tokens=False)]
+        self.encode_batch = lambda new: [e.ids for e in library.encode_batch_fast(new, add_special_tokens=False)]
+        # Lower-case letters between spaces need neither normalising nor splitting by a regular expression.
+        words = Tokenizer(library.model)
+        words.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.encode_words = lambda text: np.array(words.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        self.special = [t.content.lower() for t in library.get_added_tokens_decoder().values()]
         tokens, end = library.get_vocab(), library.model.end_of_word_suffix
         self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self.ends_word[[i for token, i in tokens.items() if token.endswith(end)]] = True
@@ -247,18 +254,25 @@ class LowerCaseVocabulary:
         plain, others = [], []
         for part in parts:
             (plain if PLAIN_WORD.fullmatch(part) else others).append(part)
-        found = dict(zip(others, (ids.tobytes() for ids in self.encode_batch(others)), strict=True))
+        found = {part: np.array(ids, "<u4").tobytes() for part, ids in zip(others, self.encode_batch(others), strict=True)}
         for words in (plain[i : i + WORDS_TOGETHER] for i in range(0, len(plain), WORDS_TOGETHER)):
-            ids = self.encode_batch([" ".join(words)])[0]
-            stops = 4 * np.flatnonzero(self.ends_word[ids]) + 4
-            stops, ids = stops[np.cumsum([1 if w[-1].isalpha() else 2 for w in words]) - 1].tolist(), ids.tobytes()
+            ids = self.encode_words(" ".join(words).lower())
+            stops = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            ids = ids.tobytes()
             found.update((w, ids[a:b]) for w, a, b in zip(words, [0, *stops], stops, strict=False))
         return [found[part] for part in parts]
 
+    def lower_case(self, text: str) -> str:
+        """The text in lower case, so that a word is remembered once, unless that could change its ids: where letters and marks
+        combine differently in lower case, at the end of Greek words, and if it makes a special token."""
+        lower = text.lower()
+        same = "Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower) and not any(s in lower for s in self.special)
+        return lower if same else text
+
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit bytes."""
         for block in blocks(texts):
-            split = [CLOSING_MARK.sub(r" \g<0>", text.replace("\n", " ")).split(" ") for text in block]
+            split = [CLOSING_MARKS.sub(r" \g<0>", self.lower_case(text).replace("\n", " ")).split(" ") for text in block]
             self.parts.learn(set().union(*split))
             yield from map(self.parts.join, split)
 

@@ -96,3 +96,13 @@ def test_marks_split_off_words_change_no_ids():
     library = Tokenizer.from_file(file("word_bpe_49k.json"))
     expected = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert [*bpe.lower_case_vocabulary(file("word_bpe_49k.json")).encode_all(texts)] == expected
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_marks(monkeypatch):
+    words, asked = bpe.LowerCaseVocabulary(file("word_bpe_49k.json")), []
+    monkeypatch.setattr(words.parts, "encode", lambda new: asked.extend(new) or words._encode_parts(new))
+    # Made-up texts; the last ones would get other ids if they were put in lower case first.
+    texts = ["Lorem lorem, LOREM!! lorem%%% $$$ Lorem.", "J̌a ja", "ΑΣ ΑΣ. ας", "Xy <|ENDOFTEXT|> xy", "Xy<|endoftext|>Xy"]
+    library = Tokenizer.from_file(file("word_bpe_49k.json"))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode_all(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [w for w in asked if "lorem" in w.lower()] == ["lorem"]
