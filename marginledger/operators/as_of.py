@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginledger.operators.ledger import CONTRACT_ATTRIBUTES, finish_daily, sum_per_contract_day
+from marginledger.operators.ledger import CONTRACT_ATTRIBUTES, finish_daily, sum_per_contract_day, with_whole_amounts
 from marginledger.schemas import DAILY_MEASURES
 
 #: The least values win among versions that start on one day and were modified at the same time.
@@ -35,7 +35,7 @@ def as_of_versions(contract_days: DataFrame, contracten: DataFrame) -> DataFrame
 
 def as_of_daily_ledger(facts: DataFrame, contracten: DataFrame) -> DataFrame:
     """Daily measures, cost and margin per attributes as valid on the day; every fact line counts exactly once."""
-    days = as_of_versions(sum_per_contract_day(facts), contracten)
+    days = as_of_versions(with_whole_amounts(sum_per_contract_day(facts)), contracten)
     sums = days.groupBy(*CONTRACT_ATTRIBUTES, "datum").agg(*[F.sum(m).alias(m) for m in DAILY_MEASURES])
     unnamed = sums.withColumns({c: F.lit(None).cast("string") for c in ("voornaam", "familienaam")})
     return finish_daily(unnamed).select(*CONTRACT_ATTRIBUTES, "datum", *DAILY_MEASURES, "kost", "marge")

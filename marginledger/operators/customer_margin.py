@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginledger.functions.keys import spread_null_key
-from marginledger.operators.ledger import sum_per_contract_day
+from marginledger.operators.ledger import sum_per_contract_day, with_whole_amounts
 
 COST_SIGNS = {"loonkost": 1, "werkuitkering": -1, "bvvrijstellingen": -1, "rszwerkgeversbijdragen": 1, "rszverminderingen": -1, "provisies": 1}
 
@@ -21,7 +21,7 @@ def worker_day_costs(facts: DataFrame, contracts: DataFrame) -> DataFrame:
     worker = contracts.groupBy(F.col("contractreferentieid").alias("_id")).agg(F.min("persoonreferentieid").alias("persoonreferentieid"))
     zero = F.lit(0).cast("decimal(28,4)")
     kost = sum((sign * F.coalesce(F.col(m), zero) for m, sign in COST_SIGNS.items()), zero)
-    days = sum_per_contract_day(facts).select("contractreferentieid", "datum", kost.alias("kost"), F.coalesce("verloonde_uren", zero).alias("uren"))
+    days = with_whole_amounts(sum_per_contract_day(facts)).select("contractreferentieid", "datum", kost.alias("kost"), F.coalesce("verloonde_uren", zero).alias("uren"))
     days = days.withColumn("_key", spread_null_key(F.col("contractreferentieid"), F.col("datum")))
     return days.join(worker, F.col("_key") == F.col("_id"), "left").groupBy("persoonreferentieid", "datum").agg(F.sum("kost").alias("kost"), F.sum("uren").alias("uren"))
 

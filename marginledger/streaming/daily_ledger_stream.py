@@ -38,10 +38,15 @@ def fact_lines(totals: DataFrame, arbeidstijdtypes: DataFrame) -> DataFrame:
     return others.select(*facts.FACT_COLUMNS).unionByName(facts.hour_lines(facts.paid_hours_by_validity(coded, arbeidstijdtypes)))
 
 
-def read_ledger(totals: RunningTotals, tables: SourceTables, exact: bool = False) -> DataFrame:
-    """The daily ledger over all lines taken in, under the versions as they are now."""
-    lines = fact_lines(totals.read(), tables.arbeidstijdtypes)
-    return ledger.daily_cost_ledger(lines, versions.contract_versions(tables.contracten), versions.person_versions(tables.personen), exact)
+def exact_ledger(totals: RunningTotals, tables: SourceTables) -> DataFrame:
+    """The exact daily ledger over all lines taken in, under the versions as they are now."""
+    days = ledger.sum_per_contract_day(fact_lines(totals.read(), tables.arbeidstijdtypes))
+    return ledger.exact_daily(days, versions.contract_versions(tables.contracten), versions.person_versions(tables.personen))
+
+
+def read_ledger(totals: RunningTotals, tables: SourceTables) -> DataFrame:
+    """The daily ledger over all lines taken in, measures as doubles."""
+    return ledger.as_reported(exact_ledger(totals, tables))
 
 
 def line_streams(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,5 +29,5 @@ def streaming_weekly_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     root, tables = state_folder(spark, "weekly-totals", base_dir), SourceTables(spark, base_dir)
     days = daily_ledger_stream.contract_day_totals(spark, f"{root}/contract-days").take_in(daily_ledger_stream.line_streams(spark, base_dir))
     billed = worker_day_revenue(spark, base_dir, f"{root}/revenue")
-    build = lambda: revenue.weekly_live_ledger(daily_ledger_stream.read_ledger(days, tables, exact=True), billed.read(), tables.klant)
+    build = lambda: revenue.weekly_live_ledger(daily_ledger_stream.exact_ledger(days, tables), billed.read(), tables.klant)
     return default_store(spark, base_dir).replace("live", build, columns=LIVE_COLUMNS)
